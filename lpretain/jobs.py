@@ -12,10 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lpretain import schemas
 from lpretain.operators import decode, positions, quality, retention, staging, survival
 from lpretain.pipeline import Pipeline
-from lpretain.sources import bronze
+from lpretain.plans import decode as decode_plan
+from lpretain.plans import ingest, marts, state
+from lpretain.sources import bronze, campaigns
+from lpretain.sources import markers as markers_mod
+from lpretain.sources.landed import Landed, table_path
 from lpretain.sources.markers import latest_markers
+from lpretain.sources.tables import Store, write_text_table
+from lpretain.streaming import campaign_stream, decode_stream
 
 
 # Sources and bronze ------------------------------------------------------
@@ -237,3 +244,203 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_accepted_values(quality_models(Pipeline(spark, folder)))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    store = Store.fresh(spark, "quality")
+    return marts.quality_report(store, quality_models(Pipeline(spark, folder)))
+
+
+# Campaign metadata -------------------------------------------------------
+
+def opportunity_resolve(spark: SparkSession, folder: str) -> DataFrame:
+    landed = Landed(spark, folder)
+    return campaigns.opportunity_resolve(landed.watch_urls, landed.opportunity_payloads)
+
+
+def campaign_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.campaign_flatten(Landed(spark, folder).campaign_payloads)
+
+
+def _append_campaigns(store: Store, rows: DataFrame) -> DataFrame:
+    load_id = state.new_load_id()
+    rows.withColumn(state.LOAD, F.lit(load_id)).write.mode("append").partitionBy(state.LOAD) \
+        .parquet(store.path(state.STORED_CAMPAIGNS))
+    return state.rows_of_load(store, state.STORED_CAMPAIGNS, schemas.STORED_CAMPAIGNS, load_id)
+
+
+def stored_campaigns(store: Store) -> DataFrame:
+    df = store.read(state.STORED_CAMPAIGNS, state.with_load(schemas.STORED_CAMPAIGNS))
+    if df is None:
+        return store.spark.createDataFrame([], schemas.STORED_CAMPAIGNS)
+    return df.select(*schemas.STORED_CAMPAIGN_COLUMNS)
+
+
+def campaign_insert_new(spark: SparkSession, folder: str) -> DataFrame:
+    """Append new flattened campaigns to a store seeded with the stored table."""
+    landed = Landed(spark, folder)
+    store = Store.fresh(spark, "campaigns")
+    state.seed(store, stored_campaigns=landed.stored_campaigns)
+    new = campaigns.campaign_insert_new(campaigns.campaign_flatten(landed.campaign_payloads), stored_campaigns(store))
+    return _append_campaigns(store, new)
+
+
+def run_campaign_ingest(store: Store, landed: Landed) -> DataFrame:
+    """Resolve watched URLs, flatten their latest lists, append new campaigns.
+
+    Unresolved URLs and non-array payloads are written as reports.
+    """
+    resolved = campaigns.opportunity_resolve(landed.watch_urls, landed.opportunity_payloads)
+    campaigns.unresolved_urls(resolved).write.mode("overwrite").parquet(store.path("reports/unresolved_urls"))
+    campaigns.bad_payloads(landed.campaign_payloads).write.mode("overwrite").parquet(store.path("reports/bad_payloads"))
+    new = campaigns.campaign_ingest_rows(
+        resolved, campaigns.campaign_flatten(landed.campaign_payloads), stored_campaigns(store)
+    )
+    return _append_campaigns(store, new)
+
+
+def campaign_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    landed = Landed(spark, folder)
+    store = Store.fresh(spark, "campaigns")
+    state.seed(store, stored_campaigns=landed.stored_campaigns)
+    return run_campaign_ingest(store, landed)
+
+
+def stream_campaign_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed campaign payload file(s) into the stored campaigns."""
+    landed = Landed(spark, folder)
+    store = Store.fresh(spark, "campaign-stream")
+    campaign_stream.run_campaign_stream(
+        spark, table_path(folder, "campaign_payloads") + "*", landed.stored_campaigns, store,
+        store.path("_checkpoint"), base_path=folder,
+    )
+    return campaign_stream.appended_campaigns(store)
+
+
+# Sources, markers and incremental loads ----------------------------------
+
+def log_range_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Logs of the busiest pool from just above its ingest marker to the
+    chain height, as the incremental load would request them."""
+    p = Pipeline(spark, folder)
+    busiest = p.bronze.groupBy("chain_name", "pool_address").count() \
+        .orderBy(F.desc("count"), "chain_name", "pool_address").first()
+    chain, pool = busiest["chain_name"], busiest["pool_address"]
+    floor = latest_markers(p.landed.ingest_markers, "ingest").where(
+        (F.col("chain_name") == chain) & (F.col("pool_address") == pool)).first()
+    height = p.headers.where(F.col("chain_name") == chain).agg(F.max("number")).first()[0]
+    start = (floor["last_block"] + 1) if floor is not None else 0
+    logs, _headers = bronze.log_range_scan(p.landed.chain_logs, p.landed.block_headers, chain, pool,
+                                           start, height if height is not None else -1)
+    return logs
+
+
+def table_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the landed logs as a new text table and read it back."""
+    store = Store.fresh(spark, "table-write")
+    path = store.path("raw_logs")
+    write_text_table(Landed(spark, folder).chain_logs, path, "append")
+    return spark.read.schema(schemas.CHAIN_LOGS).parquet(path)
+
+
+def watermark_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    p = Pipeline(spark, folder)
+    return markers_mod.watermark_lookup(p.bronze, p.landed.ingest_markers)
+
+
+def watermark_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Record every landed pool's highest block with a header as its decode marker."""
+    p = Pipeline(spark, folder)
+    store = Store.fresh(spark, "markers")
+    state.seed(store, markers=p.landed.ingest_markers)
+    reached = p.timed.groupBy("chain_name", "pool_address").agg(F.max("block_number").alias("last_block"))
+    store.write_snapshot(state.MARKERS, markers_mod.upsert_markers(state.read_markers(store), reached, "decode"))
+    return state.read_markers(store)
+
+
+def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    landed = Landed(spark, folder)
+    store = Store.fresh(spark, "ingest")
+    state.seed(store, markers=landed.ingest_markers)
+    load_id = ingest.incremental_ingest(store, landed.chain_logs, landed.block_headers)
+    return state.rows_of_load(store, state.BRONZE_LOGS, state.BRONZE_LOG_SCHEMA, load_id)
+
+
+def ingest_crash_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, stop before the markers, load again: bronze must hold each log once."""
+    landed = Landed(spark, folder)
+    store = Store.fresh(spark, "ingest-replay")
+    state.seed(store, markers=landed.ingest_markers)
+    ingest.incremental_ingest(store, landed.chain_logs, landed.block_headers, write_markers=False)
+    ingest.incremental_ingest(store, landed.chain_logs, landed.block_headers)
+    return ingest.bronze_logs(store)
+
+
+def incremental_decode(spark: SparkSession, folder: str) -> DataFrame:
+    p = Pipeline(spark, folder)
+    store = Store.fresh(spark, "decode")
+    state.seed(store, markers=p.landed.ingest_markers)
+    load_id = decode_plan.incremental_decode(store, p.bronze, p.headers)
+    return decode_plan.event_rows(store, load_id)
+
+
+def decode_crash_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode, fail before the markers, decode again: each log written once."""
+    p = Pipeline(spark, folder)
+    store = Store.fresh(spark, "decode-replay")
+    state.seed(store, markers=p.landed.ingest_markers)
+    decode_plan.incremental_decode(store, p.bronze, p.headers, write_markers=False)
+    decode_plan.incremental_decode(store, p.bronze, p.headers)
+    return decode_plan.event_rows(store)
+
+
+def full_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily run: load logs, decode new logs, store new campaigns; the markers after."""
+    p = Pipeline(spark, folder)
+    store = Store.fresh(spark, "daily")
+    state.seed(store, markers=p.landed.ingest_markers, stored_campaigns=p.landed.stored_campaigns)
+    ingest.incremental_ingest(store, p.landed.chain_logs, p.landed.block_headers)
+    decode_plan.incremental_decode(store, p.bronze, p.headers)
+    run_campaign_ingest(store, p.landed)
+    return latest_markers(state.read_markers(store)).select("pipeline", "chain_name", "pool_address", "last_block")
+
+
+def mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    store = Store.fresh(spark, "marts")
+    return marts.mart_refresh(store, Pipeline(spark, folder))
+
+
+# Streams -----------------------------------------------------------------
+
+def stream_ingest_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the landed log file(s) as a stream into the event tables."""
+    p = Pipeline(spark, folder)
+    store = Store.fresh(spark, "decode-stream")
+    decode_stream.run_decode_stream(
+        spark, table_path(folder, "chain_logs") + "*", p.headers, store, store.path("_checkpoint"),
+        base_path=folder,
+    )
+    return decode_stream.stream_event_rows(store)
+
+
+def decode_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop the decode stream during a batch's writes, restart from the checkpoint."""
+    p = Pipeline(spark, folder)
+    store = Store.fresh(spark, "decode-restart")
+    checkpoint = store.path("_checkpoint")
+    landing = table_path(folder, "chain_logs") + "*"
+
+    def stop_once(batch_id: int, table: str) -> None:
+        if table == "Burn" and not stopped:
+            stopped.append(batch_id)
+            raise decode_stream.StopRequested(f"stopped in batch {batch_id}")
+
+    stopped: list[int] = []
+    try:
+        decode_stream.run_decode_stream(spark, landing, p.headers, store, checkpoint,
+                                        stop_hook=stop_once, base_path=folder)
+    except Exception:
+        if not stopped:
+            raise
+    decode_stream.run_decode_stream(spark, landing, p.headers, store, checkpoint, base_path=folder)
+    return decode_stream.stream_event_rows(store)
