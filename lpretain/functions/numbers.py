@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 # Text forms that older loaders wrote for a missing value.
 ABSENT_TEXT = ("", "None", "nan")
 
-_HEX_RE = r"^0[xX][0-9a-fA-F]+$"
-_DEC_RE = r"^[+-]?[0-9]+(\.0*)?$"
-
 
 def absent_to_null(col: Column | str) -> Column:
     """NULL for the absent-value spellings, the text itself otherwise."""
@@ -28,21 +25,19 @@ def read_long(col: Column | str) -> Column:
     """Parse decimal, ``.0``-suffixed decimal or ``0x`` hex text as a bigint.
 
     Anything else (absent spellings, fractions, out-of-range values, junk)
-    gives NULL instead of failing the job.
+    gives NULL instead of failing the job.  Plain decimal text, the common
+    case, takes a cast; only the other spellings reach the regex branches.
     """
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
-    hex_digits = F.regexp_replace(F.substring(c, 3, 1 << 20), "^0+", "")
-    hex_value = F.when(hex_digits == "", F.lit(0).cast("bigint")).otherwise(
-        F.when(
-            (F.length(hex_digits) < 16)
-            | ((F.length(hex_digits) == 16) & (F.substring(hex_digits, 1, 1) < "8")),
-            F.conv(hex_digits, 16, 10).try_cast("bigint"),
-        )
-    )
-    dec_value = F.regexp_extract(c, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
+    c = F.col(col) if isinstance(col, str) else col
+    plain = c.try_cast("bigint")
+    t = F.trim(c)
+    digits = F.substring(t, 3, 1 << 20)
+    hex_value = F.when(digits.rlike("^[0-9a-fA-F]+$"), F.conv(digits, 16, 10).try_cast("bigint"))
+    dotted = F.regexp_extract(t, r"^([+-]?[0-9]+)\.0*$", 1)
     return (
-        F.when(c.rlike(_HEX_RE), hex_value)
-        .when(c.rlike(_DEC_RE), dec_value)
+        F.when(plain.isNotNull(), plain)
+        .when(t.startswith("0x") | t.startswith("0X"), hex_value)
+        .when(dotted != "", dotted.try_cast("bigint"))
         .otherwise(F.lit(None).cast("bigint"))
     )
 

@@ -29,8 +29,8 @@ MEDIAN_SLACK = 1e-12
 HIST_BINS = 30
 
 
-def _day_bucket(col: str = "duration_seconds") -> Column:
-    return F.floor(F.col(col) / F.lit(DAY))
+def _bucket(width: int, col: str = "duration_seconds") -> Column:
+    return F.floor(F.col(col) / F.lit(width))
 
 
 def survival_input(lps: DataFrame, pool: str | None = None) -> DataFrame:
@@ -55,12 +55,12 @@ def _counts(subjects: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def risk_table(subjects: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def risk_table(subjects: DataFrame, keys: Sequence[str] = (), bucket_width: int = DAY) -> DataFrame:
     """At-risk, exit and censoring counts at each distinct duration."""
     keys = list(keys)
     counts = _counts(subjects, keys)
     at_risk = running_totals(
-        counts, keys, ["duration_seconds"], _day_bucket(),
+        counts, keys, ["duration_seconds"], _bucket(bucket_width),
         [("at_risk", F.col("_total"), SUM)], descending=True,
     )
     return at_risk.select(
@@ -72,18 +72,18 @@ def risk_table(subjects: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def km_table(subjects: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def km_table(subjects: DataFrame, keys: Sequence[str] = (), bucket_width: int = DAY) -> DataFrame:
     """Kaplan-Meier estimate with log-log 95% band per group.
 
     One row per group and distinct duration, plus a t = 0 row with S = 1
     for groups where no subject has duration 0.
     """
     keys = list(keys)
-    risk = risk_table(subjects, keys)
+    risk = risk_table(subjects, keys, bucket_width)
     n = F.col("at_risk").cast("double")
     d = F.col("exits").cast("double")
     steps = running_totals(
-        risk, keys, ["duration_seconds"], _day_bucket(),
+        risk, keys, ["duration_seconds"], _bucket(bucket_width),
         [
             ("survival", F.lit(1.0) - d / n, PRODUCT),
             ("greenwood", F.coalesce(F.try_divide(d, n * (n - d)), F.lit(0.0)), SUM),
@@ -112,8 +112,8 @@ def km_curve(subjects: DataFrame) -> DataFrame:
     return km_table(subjects).select("duration_seconds", "duration_days", "survival")
 
 
-def km_confidence(subjects: DataFrame) -> DataFrame:
-    return km_table(subjects).select("duration_seconds", "duration_days", "survival", "lower", "upper")
+def km_confidence(subjects: DataFrame, bucket_width: int = DAY) -> DataFrame:
+    return km_table(subjects, (), bucket_width).select("duration_seconds", "duration_days", "survival", "lower", "upper")
 
 
 def km_median_by(subjects: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -152,7 +152,7 @@ def km_by_pool(lps: DataFrame) -> DataFrame:
 
 
 def logrank(subjects: DataFrame, keys: Sequence[str] = (), pairs=DEFAULT_PAIRS,
-            group_col: str = "lp_cohort") -> DataFrame:
+            group_col: str = "lp_cohort", bucket_width: int = DAY) -> DataFrame:
     """Two-sample log-rank tests of each (group_a, group_b) pair per key.
 
     Each subject is tagged with the pairs it belongs to (a fixed, short
@@ -177,7 +177,7 @@ def logrank(subjects: DataFrame, keys: Sequence[str] = (), pairs=DEFAULT_PAIRS,
         F.count_if(~in_a & (F.col("status") == 1)).alias("_db"),
     )
     at_risk = running_totals(
-        counts, pk, ["duration_seconds"], _day_bucket(),
+        counts, pk, ["duration_seconds"], _bucket(bucket_width),
         [("_na", F.col("_ca"), SUM), ("_nb", F.col("_cb"), SUM)], descending=True,
     )
     na = F.col("_na").cast("double")
@@ -205,8 +205,8 @@ LOGRANK_COLUMNS = ["group_a", "group_b", "n_a", "n_b", "observed_a", "expected_a
                    "test_statistic", "p_value", "significant"]
 
 
-def logrank_test(subjects: DataFrame, pairs=DEFAULT_PAIRS) -> DataFrame:
-    return logrank(subjects, (), pairs).select(*LOGRANK_COLUMNS)
+def logrank_test(subjects: DataFrame, pairs=DEFAULT_PAIRS, bucket_width: int = DAY) -> DataFrame:
+    return logrank(subjects, (), pairs, bucket_width=bucket_width).select(*LOGRANK_COLUMNS)
 
 
 def logrank_by_pool(lps: DataFrame, pairs=DEFAULT_PAIRS) -> DataFrame:
@@ -237,7 +237,7 @@ def exit_histogram(subjects: DataFrame, bins: int = HIST_BINS) -> DataFrame:
         ((F.col("lo") + F.col("bin") * width / bins) / DAY).alias("bin_start_days"),
         ((F.col("lo") + (F.col("bin") + 1) * width / bins) / DAY).alias("bin_end_days"),
         F.coalesce(F.col("n_exits"), F.lit(0)).cast("bigint").alias("n_exits"),
-    )
+    ).orderBy("bin")
 
 
 def median_survival_by_pool(lps: DataFrame) -> DataFrame:

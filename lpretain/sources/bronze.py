@@ -9,7 +9,7 @@ logs to headers can never double a log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lpretain.functions.numbers import absent_to_null, read_long
@@ -33,17 +33,31 @@ def normalize_logs(raw: DataFrame) -> DataFrame:
 
 
 def collapse_copies(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per log identity; copies agree except for number spelling,
-    so ``max`` keeps the non-NULL transaction index and is deterministic."""
+    """One row per log identity (chain, block, log index).
+
+    Copies normally agree on every field once numbers are parsed, except
+    that some lack the transaction index.  A hash aggregate keyed on all
+    fields keeps the greatest transaction index per distinct content (no
+    string aggregation buffers, so no sort-based fallback); a top-1 window
+    per identity then settles any copies that still differ, preferring a
+    non-NULL transaction index.  When the input is already partitioned by
+    (chain, block), as after the header join, neither step shuffles.
+    """
     keep = keep or [
         "transaction_hash", "transaction_index", "address", "topic0", "topic1",
         "topic2", "topic3", "data", "pool_address",
     ]
-    return (
-        bronze.where(F.col("block_number").isNotNull() & F.col("log_index").isNotNull())
-        .groupBy(*LOG_ID)
-        .agg(*[F.max(c).alias(c) for c in keep])
-    )
+    others = [c for c in keep if c != "transaction_index"]
+    present = bronze.where(F.col("block_number").isNotNull() & F.col("log_index").isNotNull())
+    if "transaction_index" not in keep:
+        distinct = present.select(*LOG_ID, *others).distinct()
+        order = [F.col(c).asc_nulls_last() for c in others]
+    else:
+        distinct = present.groupBy(*LOG_ID, *others).agg(F.max("transaction_index").alias("transaction_index"))
+        order = [F.col("transaction_index").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in others]
+    w = Window.partitionBy(*LOG_ID).orderBy(*order)
+    ranked = distinct.withColumn("_copy", F.row_number().over(w))
+    return ranked.where(F.col("_copy") == 1).select(*LOG_ID, *keep)
 
 
 def dedupe_logs(raw: DataFrame) -> DataFrame:
