@@ -21,7 +21,7 @@ from lpretain.sources import bronze, campaigns
 from lpretain.sources import markers as markers_mod
 from lpretain.sources.landed import Landed, table_path
 from lpretain.sources.markers import latest_markers
-from lpretain.sources.tables import Store, write_text_table
+from lpretain.sources.tables import Store, checkpointed, write_text_table
 from lpretain.streaming import campaign_stream, decode_stream
 
 
@@ -156,17 +156,25 @@ def median_hold_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return retention.campaign_retention(Pipeline(spark, folder).lp_positions)
+    return retention.campaign_retention(_mart(spark, folder))
 
 
 # Survival ----------------------------------------------------------------
 
 def _subjects(spark: SparkSession, folder: str) -> DataFrame:
-    return survival.survival_input(Pipeline(spark, folder).lp_positions)
+    """Survival subjects, checkpointed: every survival output reads the mart
+    several times (curves, bands, tests), and the decode beneath it must run
+    once, not once per branch."""
+    return checkpointed(survival.survival_input(Pipeline(spark, folder).lp_positions))
+
+
+def _mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The LP mart, checkpointed for outputs that read it in several branches."""
+    return checkpointed(Pipeline(spark, folder).lp_positions)
 
 
 def survival_input(spark: SparkSession, folder: str) -> DataFrame:
-    return _subjects(spark, folder)
+    return survival.survival_input(Pipeline(spark, folder).lp_positions)
 
 
 def status_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,23 +218,26 @@ def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def km_by_pool(spark: SparkSession, folder: str) -> DataFrame:
-    return survival.km_by_pool(Pipeline(spark, folder).lp_positions)
+    return survival.km_by_pool(_mart(spark, folder))
 
 
 def logrank_by_pool(spark: SparkSession, folder: str) -> DataFrame:
-    return survival.logrank_by_pool(Pipeline(spark, folder).lp_positions)
+    return survival.logrank_by_pool(_mart(spark, folder))
 
 
 def median_survival_by_pool(spark: SparkSession, folder: str) -> DataFrame:
-    return survival.median_survival_by_pool(Pipeline(spark, folder).lp_positions)
+    return survival.median_survival_by_pool(_mart(spark, folder))
 
 
 # Quality -----------------------------------------------------------------
 
 def quality_models(p: Pipeline) -> dict[str, DataFrame]:
-    lps = p.lp_positions
+    """The checked models; events and the mart are checkpointed because
+    every check reads them again."""
+    events = checkpointed(p.lp_events)
+    lps = checkpointed(positions.lp_positions(events, p.window))
     return {
-        "lp_events": p.lp_events,
+        "lp_events": events,
         "swap_events": p.swaps,
         "campaigns": p.campaigns,
         "lp_positions": lps,

@@ -26,6 +26,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and cut from its lineage, stored under the
+    session's checkpoint folder (reliable storage, so a lost executor does
+    not force the whole plan to rerun)."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def read_optional(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The table at ``path``, or None when it does not exist.
 
