@@ -36,12 +36,12 @@ def collapse_copies(bronze: DataFrame, keep: list[str] | None = None) -> DataFra
     """One row per log identity (chain, block, log index).
 
     Copies normally agree on every field once numbers are parsed, except
-    that some lack the transaction index.  A hash aggregate keyed on all
-    fields keeps the greatest transaction index per distinct content (no
-    string aggregation buffers, so no sort-based fallback); a top-1 window
-    per identity then settles any copies that still differ, preferring a
-    non-NULL transaction index.  When the input is already partitioned by
-    (chain, block), as after the header join, neither step shuffles.
+    that some lack the transaction index or a topic.  A top-1 window per
+    identity keeps the copy with the greatest transaction index, then the
+    one with fields present.  Spark plans ``row_number() = 1`` with a
+    partial per-partition top-1 before the exchange, so repeated copies are
+    dropped map-side; when the input is already partitioned by (chain,
+    block), as after a shuffled header join, the window needs no exchange.
     """
     keep = keep or [
         "transaction_hash", "transaction_index", "address", "topic0", "topic1",
@@ -49,14 +49,11 @@ def collapse_copies(bronze: DataFrame, keep: list[str] | None = None) -> DataFra
     ]
     others = [c for c in keep if c != "transaction_index"]
     present = bronze.where(F.col("block_number").isNotNull() & F.col("log_index").isNotNull())
-    if "transaction_index" not in keep:
-        distinct = present.select(*LOG_ID, *others).distinct()
-        order = [F.col(c).asc_nulls_last() for c in others]
-    else:
-        distinct = present.groupBy(*LOG_ID, *others).agg(F.max("transaction_index").alias("transaction_index"))
-        order = [F.col("transaction_index").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in others]
+    order = [F.col(c).asc_nulls_last() for c in others]
+    if "transaction_index" in keep:
+        order = [F.col("transaction_index").desc_nulls_last()] + order
     w = Window.partitionBy(*LOG_ID).orderBy(*order)
-    ranked = distinct.withColumn("_copy", F.row_number().over(w))
+    ranked = present.select(*LOG_ID, *keep).withColumn("_copy", F.row_number().over(w))
     return ranked.where(F.col("_copy") == 1).select(*LOG_ID, *keep)
 
 
