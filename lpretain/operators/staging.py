@@ -164,7 +164,11 @@ def lp_events_from_logs(timed: DataFrame) -> DataFrame:
         uint_text(word(1)).alias("amount0_raw"),
         uint_text(word(2)).alias("amount1_raw"),
     )
-    kept = decoded.where((F.col("event_type") == "Mint") | is_positive_text(F.col("liquidity_raw")))
+    # A Burn is kept when its amount word is hex with a non-zero digit.  The
+    # test reads the digits, not the decoded text, so plans that only need
+    # times and keys (pool end, last event) never call the decoder.
+    nonzero_word = word(0).rlike("^[0-9a-f]*[1-9a-f][0-9a-f]*$")
+    kept = decoded.where((F.col("event_type") == "Mint") | nonzero_word)
     events = kept.withColumn(
         "liquidity_delta",
         F.when(F.col("event_type") == "Mint", F.col("liquidity_raw")).otherwise(negate_text(F.col("liquidity_raw"))),
