@@ -143,16 +143,21 @@ def lp_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 # Retention ---------------------------------------------------------------
 
+def _mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The LP mart, checkpointed for outputs that read it in several branches."""
+    return checkpointed(Pipeline(spark, folder).lp_positions)
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return retention.cohort_retention(Pipeline(spark, folder).lp_positions)
 
 
 def median_hold(spark: SparkSession, folder: str) -> DataFrame:
-    return retention.median_hold(Pipeline(spark, folder).lp_positions)
+    return retention.median_hold(_mart(spark, folder))
 
 
 def median_hold_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return retention.median_hold_approx(Pipeline(spark, folder).lp_positions)
+    return retention.median_hold_approx(_mart(spark, folder))
 
 
 def campaign_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,11 +173,6 @@ def _subjects(spark: SparkSession, folder: str) -> DataFrame:
     return checkpointed(survival.survival_input(Pipeline(spark, folder).lp_positions))
 
 
-def _mart(spark: SparkSession, folder: str) -> DataFrame:
-    """The LP mart, checkpointed for outputs that read it in several branches."""
-    return checkpointed(Pipeline(spark, folder).lp_positions)
-
-
 def survival_input(spark: SparkSession, folder: str) -> DataFrame:
     return survival.survival_input(Pipeline(spark, folder).lp_positions)
 
