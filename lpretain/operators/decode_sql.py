@@ -74,3 +74,18 @@ SELECT {_BASE},
   {uint_text(word('data', 2))} AS sqrt_price_x96, {uint_text(word('data', 3))} AS liquidity,
   {int_long(word('data', 4))} AS tick
 FROM timed WHERE topic0 IN ({_signature_list('Swap')})"""
+
+# decode_initialize: every Initialize log (either signature) with a header, decoded.
+INITIALIZE_EVENTS_SQL = f"""WITH {LOG_CTES}
+SELECT {_BASE}, {uint_text(word('data', 0))} AS sqrt_price_x96, {int_long(word('data', 1))} AS tick
+FROM timed WHERE topic0 IN ({_signature_list('Initialize')})"""
+
+# stage_swaps: decoded swaps with the block time named as in the event tables.
+STAGED_SWAPS_SQL = f"""WITH {LOG_CTES}
+SELECT block_number, transaction_hash, transaction_index, log_index, timestamp AS block_timestamp,
+  chain_name, pool_address,
+  {address(digits('topic1'))} AS sender, {address(digits('topic2'))} AS recipient,
+  {int_text(word('data', 0))} AS amount0, {int_text(word('data', 1))} AS amount1,
+  {uint_text(word('data', 2))} AS sqrt_price_x96, {uint_text(word('data', 3))} AS liquidity,
+  {int_long(word('data', 4))} AS tick
+FROM timed WHERE topic0 IN ({_signature_list('Swap')})"""

@@ -49,3 +49,31 @@ SELECT b.bin, (span.lo + b.bin * (span.hi - span.lo) / 30.0) / 86400.0 AS bin_st
        (span.lo + (b.bin + 1) * (span.hi - span.lo) / 30.0) / 86400.0 AS bin_end_days,
        (SELECT count(*) FROM binned x WHERE x.bin = b.bin) AS n_exits
 FROM bins b CROSS JOIN span"""
+
+# Tolerance under which a survival estimate counts as at or below one half,
+# so that products that equal 0.5 exactly are not lost to rounding.
+MEDIAN_SLACK = 1e-12
+
+# median_survival_by_pool: counts and the Kaplan-Meier median per pool address
+# (all chains of that address together).
+MEDIAN_SURVIVAL_BY_POOL_SQL = f"""WITH {MART_CTES},
+per_time AS (
+  SELECT pool_address, duration_seconds, count(*) FILTER (WHERE status = 1) AS exits, count(*) AS leaving
+  FROM lp_mart GROUP BY pool_address, duration_seconds),
+risk AS (
+  SELECT pool_address, duration_seconds, exits,
+         sum(leaving) OVER (PARTITION BY pool_address ORDER BY duration_seconds DESC) AS at_risk
+  FROM per_time),
+curve AS (
+  SELECT pool_address, duration_seconds,
+         product(1.0 - exits / at_risk) OVER (PARTITION BY pool_address ORDER BY duration_seconds) AS s
+  FROM risk),
+med AS (
+  SELECT pool_address, min(duration_seconds) FILTER (WHERE s <= 0.5 + {MEDIAN_SLACK}) / 86400.0 AS km_median_days
+  FROM curve GROUP BY pool_address),
+counts AS (
+  SELECT pool_address, count(*) AS n_lps, count(*) FILTER (WHERE status = 1) AS n_exited,
+         count(*) FILTER (WHERE status = 0) AS n_active
+  FROM lp_mart GROUP BY pool_address)
+SELECT c.pool_address, c.n_lps, c.n_exited, c.n_active, m.km_median_days
+FROM counts c JOIN med m ON c.pool_address = m.pool_address"""

@@ -1,0 +1,26 @@
+"""Plain DuckDB SQL for resolving watched opportunity URLs."""
+
+from __future__ import annotations
+
+# opportunity_resolve: each distinct watched URL, its last three path pieces,
+# and the id of the first element of the latest matching search response.
+RESOLVED_URLS_SQL = """WITH urls AS (
+  SELECT DISTINCT url FROM watch_urls),
+parts AS (
+  SELECT url, string_split(url, '/') AS p FROM urls),
+keyed AS (
+  SELECT url,
+         CASE WHEN len(p) >= 3 THEN p[-3] END AS chain_name,
+         CASE WHEN len(p) >= 3 THEN p[-2] END AS opportunity_type,
+         CASE WHEN len(p) >= 3 THEN p[-1] END AS explorer_address
+  FROM parts),
+latest AS (
+  SELECT chain_name, opportunity_type, explorer_address, arg_max(body, fetched_at) AS body
+  FROM opportunity_payloads GROUP BY chain_name, opportunity_type, explorer_address)
+SELECT k.url, k.chain_name, k.opportunity_type, k.explorer_address,
+       CASE WHEN json_valid(l.body) AND json_type(l.body) = 'ARRAY' AND json_array_length(l.body) > 0
+                 AND json_type(json_extract(l.body, '$[0].id')) NOT IN ('NULL')
+            THEN json_extract_string(l.body, '$[0].id') END AS opportunity_id
+FROM keyed k
+LEFT JOIN latest l ON k.chain_name = l.chain_name AND k.opportunity_type = l.opportunity_type
+     AND k.explorer_address = l.explorer_address"""
