@@ -103,9 +103,14 @@ def timed_logs(bronze: DataFrame, headers: DataFrame, floors: DataFrame | None =
 
 
 def log_block_join(bronze: DataFrame, headers: DataFrame, floors: DataFrame | None) -> DataFrame:
-    """Timed logs above each pool's marker, in numeric chain order."""
+    """Timed logs above each pool's marker, in numeric chain order.
+
+    Within a block the log index is the chain's own order; the transaction
+    index agrees with it where present but is missing from some landed
+    copies, so it never decides the order.
+    """
     return timed_logs(bronze, headers, floors).orderBy(
-        "chain_name", "pool_address", "block_number", "transaction_index", "log_index"
+        "chain_name", "pool_address", "block_number", "log_index"
     )
 
 

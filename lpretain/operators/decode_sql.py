@@ -89,3 +89,13 @@ SELECT block_number, transaction_hash, transaction_index, log_index, timestamp A
   {uint_text(word('data', 2))} AS sqrt_price_x96, {uint_text(word('data', 3))} AS liquidity,
   {int_long(word('data', 4))} AS tick
 FROM timed WHERE topic0 IN ({_signature_list('Swap')})"""
+
+# log_block_join: timed logs above each pool's latest 'decode' marker (-1 when none).
+LOGS_ABOVE_MARKER_SQL = f"""WITH {LOG_CTES},
+floors AS (
+  SELECT chain_name, lower(pool_address) AS pool_address, arg_max(last_block, (updated_at, last_block)) AS m
+  FROM ingest_markers WHERE pipeline = 'decode' GROUP BY chain_name, lower(pool_address))
+SELECT t.block_number, t.transaction_hash, t.transaction_index, t.log_index, t.timestamp, t.chain_name,
+       t.pool_address, t.topic0, t.topic1, t.topic2, t.topic3, t.data
+FROM timed t LEFT JOIN floors f ON t.chain_name = f.chain_name AND t.pool_address = f.pool_address
+WHERE t.block_number > coalesce(f.m, -1)"""

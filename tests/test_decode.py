@@ -60,3 +60,16 @@ def test_headers_and_copies(spark):
     assert [r["block_number"] for r in joined] == [9, 10]
     q = {r["block_number"]: r["reason"] for r in decode.log_quarantine(logs_df, bronze.dedupe_headers(heads_df)).collect()}
     assert q == {"11": "no_header", "bad": "bad_number"}
+
+
+def test_log_block_join_chain_order(spark, data_dir):
+    import os
+
+    from lpretain import jobs
+
+    rows = jobs.log_block_join(spark, os.path.join(data_dir, "odd")).select(
+        "chain_name", "pool_address", "block_number", "log_index").collect()
+    assert rows
+    for a, b in zip(rows, rows[1:]):
+        if (a.chain_name, a.pool_address) == (b.chain_name, b.pool_address):
+            assert (a.block_number, a.log_index) < (b.block_number, b.log_index)
