@@ -23,24 +23,11 @@ from lpretain.sources.tables import Store
 BATCHES = "decode/batches"
 
 
-def overlapping_ids(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Log ids of ``existing`` that can equal one in ``batch``: same chain,
-    block at or above the batch's least block on that chain.
-
-    The per-chain floor table has one row per chain; adaptive execution
-    broadcasts it, so the history of the event tables is filtered while it
-    is scanned and only recent ids reach the anti-join's shuffle.
-    """
-    floors = batch.groupBy("chain_name").agg(F.min("block_number").alias("_lo"))
-    return existing.select(*LOG_ID).join(floors, "chain_name", "inner") \
-        .where(F.col("block_number") >= F.col("_lo")).select(*LOG_ID)
-
-
 def write_events(store: Store, timed: DataFrame, load_id: str) -> None:
     """Append decoded rows of ``timed`` that the event tables do not hold."""
     for name, table in state.EVENT_TABLES.items():
         schema = state.EVENT_SCHEMAS[name]
-        existing = overlapping_ids(state.read_loaded(store, table, schema), timed)
+        existing = state.overlapping_ids(state.read_loaded(store, table, schema), timed)
         rows = decode.DECODERS[name](timed).select(*schema.names)
         fresh = rows.join(existing, LOG_ID, "left_anti")
         fresh.withColumn(state.LOAD, F.lit(load_id)).write.mode("append") \

@@ -4,7 +4,8 @@ For each pool, logs above its ingest marker and at or below the chain
 height (the greatest landed header number) are typed, de-duplicated,
 anti-joined against bronze and appended; their headers follow; the marker
 is moved to the height last, even when no log was new.  Bronze is
-partitioned by chain, so the anti-join reads only the chains being loaded.
+partitioned by chain, and only stored rows at or above each chain's least
+new block reach the anti-join.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def incremental_ingest(store: Store, raw_logs: DataFrame, raw_headers: DataFrame
     new, moves = pending_logs(normalize_logs(raw_logs), headers, markers)
 
     existing = state.read_loaded(store, state.BRONZE_LOGS, state.BRONZE_LOG_SCHEMA)
-    fresh = new.join(existing.select(*LOG_ID), LOG_ID, "left_anti")
+    fresh = new.join(state.overlapping_ids(existing, new), LOG_ID, "left_anti")
     fresh.withColumn(state.LOAD, F.lit(load_id)).write.mode("append") \
         .partitionBy("chain_name", state.LOAD).parquet(store.path(state.BRONZE_LOGS))
 
@@ -61,7 +62,8 @@ def incremental_ingest(store: Store, raw_logs: DataFrame, raw_headers: DataFrame
     blocks = written.select("chain_name", F.col("block_number").alias("number")).distinct()
     old_headers = state.read_loaded(store, state.BRONZE_HEADERS, state.BRONZE_HEADER_SCHEMA)
     new_headers = headers.join(blocks, ["chain_name", "number"], "left_semi") \
-        .join(old_headers.select("chain_name", "number"), ["chain_name", "number"], "left_anti")
+        .join(state.overlapping_ids(old_headers, blocks, ["chain_name", "number"], "number"),
+              ["chain_name", "number"], "left_anti")
     new_headers.withColumn(state.LOAD, F.lit(load_id)).write.mode("append") \
         .partitionBy("chain_name", state.LOAD).parquet(store.path(state.BRONZE_HEADERS))
 

@@ -19,7 +19,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 from lpretain import schemas
 from lpretain.operators import decode
 from lpretain.plans import state
-from lpretain.plans.decode import overlapping_ids
 from lpretain.schemas import BASE_EVENT_COLUMNS
 from lpretain.sources.bronze import LOG_ID, normalize_logs
 from lpretain.sources.markers import upsert_markers
@@ -58,7 +57,7 @@ def decode_batch(store: Store, headers: DataFrame, batch: DataFrame, batch_id: i
     timed = store.spark.read.parquet(timed_path)
     for name in state.EVENT_TABLES:
         schema = state.EVENT_SCHEMAS[name]
-        earlier = overlapping_ids(read_stream_events(store, name).where(F.col(BATCH) < batch_id), timed)
+        earlier = state.overlapping_ids(read_stream_events(store, name).where(F.col(BATCH) < batch_id), timed)
         rows = decode.DECODERS[name](timed).select(*schema.names)
         fresh = rows.join(earlier, LOG_ID, "left_anti")
         fresh.write.mode("overwrite").parquet(f"{_event_path(store, name)}/{BATCH}={batch_id}")
