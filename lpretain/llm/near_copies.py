@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from lpretain.llm.components import components, link_alike
 from lpretain.llm.staging import staged, whole_groups
-from lpretain.llm.textwords import Texts, mix, range_hashes, split_words, text_slices, window_hashes, word_hashes
-from lpretain.llm.tokenids import arrow_column
+from lpretain.llm.textwords import Texts, arrow_column, mix, range_hashes, split_words, text_slices, window_hashes, word_hashes
 from lpretain.sources.landed import table_path
 
 _U = np.uint64

@@ -22,9 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lpretain.llm.textwords import text_slices
+from lpretain.llm.textwords import arrow_column, text_slices
 from lpretain.llm.token_files import id_checksums
-from lpretain.llm.tokenids import arrow_column, default_tokenizer, encoder, with_end
+from lpretain.llm.tokenids import default_tokenizer, encoder, with_end
 from lpretain.sources.landed import table_path
 
 _ENCODE_BYTES = 1 << 20

@@ -21,9 +21,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lpretain.llm.textwords import split_words, text_slices, window_hashes, word_hashes
-from lpretain.llm.token_files import _blobs
-from lpretain.llm.tokenids import arrow_column
+from lpretain.llm.textwords import arrow_column, blobs, split_words, text_slices, window_hashes, word_hashes
 from lpretain.sources.landed import table_path
 
 _U = np.uint64
@@ -50,10 +48,10 @@ def _pack(parts: np.ndarray, doc: np.ndarray, start: np.ndarray, hashes: np.ndar
     doc_cuts = np.searchsorted(docs, cuts)
     wide = np.flatnonzero(gaps >= 255)
     return pa.record_batch([
-        pa.array(parts[rows].astype(np.int32)), _blobs(doc[docs], doc_cuts),
-        _blobs(np.diff(np.append(docs, n)).astype("<u4"), doc_cuts),
-        _blobs(np.minimum(gaps, 255).astype(np.uint8), cuts), _blobs(gaps[wide].astype("<u4"), np.searchsorted(wide, cuts)),
-        _blobs(hashes, cuts) if hashes is not None else pa.array([b""] * len(rows), pa.binary())], _NAMES)
+        pa.array(parts[rows].astype(np.int32)), blobs(doc[docs], doc_cuts),
+        blobs(np.diff(np.append(docs, n)).astype("<u4"), doc_cuts),
+        blobs(np.minimum(gaps, 255).astype(np.uint8), cuts), blobs(gaps[wide].astype("<u4"), np.searchsorted(wide, cuts)),
+        blobs(hashes, cuts) if hashes is not None else pa.array([b""] * len(rows), pa.binary())], _NAMES)
 
 
 def _unpack(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,7 +132,7 @@ def _marked_runs(docs: DataFrame, width: int, parts: int) -> DataFrame:
 
     def marks(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
         firsts = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else np.empty(0, np.int64)
-        return pa.record_batch([pa.array(doc[firsts]), _blobs(start.astype("<u4"), np.append(firsts, len(doc)))], ["doc_id", "starts"])
+        return pa.record_batch([pa.array(doc[firsts]), blobs(start.astype("<u4"), np.append(firsts, len(doc)))], ["doc_id", "starts"])
 
     return docs.mapInArrow(hash_runs, _PACKED).repartitionById(parts, "part").mapInArrow(compare, "doc_id long, starts binary")
 

@@ -24,9 +24,9 @@ _IS_WORD[_SPACES] = False
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 2**64)
-_CODES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64) * _U(2) + _U(1)
-_FOLDED_CODES = _CODES.copy()
-_FOLDED_CODES[ord("A") : ord("Z") + 1] = _CODES[ord("a") : ord("z") + 1]
+CODES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64) * _U(2) + _U(1)
+FOLDED_CODES = CODES.copy()
+FOLDED_CODES[ord("A") : ord("Z") + 1] = CODES[ord("a") : ord("z") + 1]
 
 #: Bytes of text handled at once; a longer single text is handled alone.
 SLICE_BYTES = 1 << 17
@@ -108,10 +108,11 @@ class Words(NamedTuple):
 
 def split_words(texts: Texts) -> Words:
     inside = _IS_WORD[texts.data]
-    return _runs(inside, texts)
+    return runs(inside, texts)
 
 
-def _runs(inside: np.ndarray, texts: Texts) -> Words:
+def runs(inside: np.ndarray, texts: Texts) -> Words:
+    """Maximal runs of marked bytes; none crosses from one text into the next."""
     n = len(inside)
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -128,7 +129,7 @@ def _runs(inside: np.ndarray, texts: Texts) -> Words:
 
 def word_hashes(texts: Texts, words: Words, fold_case: bool = False) -> np.ndarray:
     """64-bit hash of each word; fold_case reads A-Z as a-z."""
-    codes = (_FOLDED_CODES if fold_case else _CODES)[texts.data]
+    codes = (FOLDED_CODES if fold_case else CODES)[texts.data]
     return range_hashes(codes, words.starts, words.ends)
 
 
@@ -142,3 +143,13 @@ def window_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
     left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(hashes))
     starts = np.flatnonzero(left >= width)
     return starts, range_hashes(hashes, starts, starts + width)
+
+
+def arrow_column(batch: pa.RecordBatch, name: str) -> pa.Array:
+    return batch.column(batch.schema.get_field_index(name))
+
+
+def blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Binary cells values[bounds[i]:bounds[i+1]]."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from lpretain.llm import simple8b
 from lpretain.llm.staging import fresh_path
-from lpretain.llm.textwords import text_slices
-from lpretain.llm.tokenids import arrow_column, default_tokenizer, encoder, with_end
+from lpretain.llm.textwords import arrow_column, blobs, text_slices
+from lpretain.llm.tokenids import default_tokenizer, encoder, with_end
 from lpretain.sources.landed import table_path
 
 FILE_SCHEMA = ("doc_id long, file_number int, file_start long, n_tokens long, "
@@ -29,12 +29,6 @@ FILE_SCHEMA = ("doc_id long, file_number int, file_start long, n_tokens long, "
 _ENCODE_BYTES = 1 << 20
 
 
-def _blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Binary cells values[bounds[i]:bounds[i+1]]."""
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int | None = 2) -> None:
     """Tokenise whole texts of docs (doc_id, text) and write them to `path`.
 
@@ -61,8 +55,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
                 n = len(texts)
                 yield pa.record_batch(
                     [arrow_column(batch, "doc_id").slice(texts.first, n), pa.array(np.full(n, number, np.int32)),
-                     pa.array(total + bounds[:-1]), pa.array(sizes), _blobs(local, first),
-                     _blobs(words.astype("<u8"), doc_words), _blobs(escaped, np.zeros(n + 1, np.int64))],
+                     pa.array(total + bounds[:-1]), pa.array(sizes), blobs(local, first),
+                     blobs(words.astype("<u8"), doc_words), blobs(escaped, np.zeros(n + 1, np.int64))],
                     ["doc_id", "file_number", "file_start", "n_tokens", "block_offsets", "words", "escaped"])
                 total += int(bounds[-1])
 

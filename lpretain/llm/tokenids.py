@@ -14,10 +14,9 @@ import os
 from functools import cache
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 
-from lpretain.llm.textwords import _FOLDED_CODES, Texts, _runs, range_hashes
+from lpretain.llm.textwords import FOLDED_CODES, Texts, runs, range_hashes
 
 #: Distinct segments kept per process before the memory of them starts afresh.
 MAX_SEGMENTS = 1_500_000
@@ -111,7 +110,7 @@ class TokenEncoder:
         lead = lead[(data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7)]  # all of U+00C0-U+00FF but two signs are letters
         kind[lead] = 1
         kind[lead + 1] = 1
-        words = _runs(kind > 0, texts)
+        words = runs(kind > 0, texts)
         cuts = np.zeros(len(data), bool)
         if len(data):
             cuts[1:] = _CUT[kind[:-1] * np.uint8(5) + kind[1:]]
@@ -122,7 +121,7 @@ class TokenEncoder:
         if len(starts):
             ends[closing] = words.ends[:-1]
             ends[-1] = words.ends[-1]
-        hashes = range_hashes(_FOLDED_CODES[data], starts, ends)
+        hashes = range_hashes(FOLDED_CODES[data], starts, ends)
         distinct, first, slot = np.unique(hashes, return_index=True, return_inverse=True)
         places = np.fromiter(map(self.known.get, distinct.tolist(), [-1] * len(distinct)), np.int64, len(distinct))
         new = np.flatnonzero(places < 0)
@@ -189,7 +188,3 @@ def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarr
     """Append one id to every text."""
     out = np.insert(ids, bounds[1:], np.uint32(end_id))
     return out, bounds + np.arange(len(bounds))
-
-
-def arrow_column(batch: pa.RecordBatch, name: str) -> pa.Array:
-    return batch.column(batch.schema.get_field_index(name))
