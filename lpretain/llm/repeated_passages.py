@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lpretain.llm.textwords import arrow_column, blobs, split_words, text_slices, window_hashes, word_hashes
@@ -89,7 +89,7 @@ def _repeats(doc: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _marked_runs(docs: DataFrame, width: int, parts: int) -> DataFrame:
-    """(doc_id, starts): first words of the runs that also start in a smaller document."""
+    """First words of the runs that also start in a smaller document, packed by the task that will cut them."""
 
     def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,37 +126,47 @@ def _marked_runs(docs: DataFrame, width: int, parts: int) -> DataFrame:
             doc, start, hashes = _unpack(held)
             held.clear()
             at = np.flatnonzero(_repeats(doc, hashes))
-            doc, start = doc[at], start[at]
-            order = np.lexsort((start, doc))
-            yield marks(doc[order], start[order])
+            if len(at):
+                yield marks(doc[at], start[at])
 
     def marks(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
-        firsts = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else np.empty(0, np.int64)
-        return pa.record_batch([pa.array(doc[firsts]), blobs(start.astype("<u4"), np.append(firsts, len(doc)))], ["doc_id", "starts"])
+        home = (doc ^ (doc >> 11) ^ (doc >> 23)) % parts
+        order = np.lexsort((start, doc, home))
+        return _pack(home[order], doc[order], start[order], None)
 
-    return docs.mapInArrow(hash_runs, _PACKED).repartitionById(parts, "part").mapInArrow(compare, "doc_id long, starts binary")
+    return docs.mapInArrow(hash_runs, _PACKED).repartitionById(parts, "part").mapInArrow(compare, _PACKED)
+
+
+def _home(parts: int) -> Column:
+    """The task that cuts a document's text, as `marks` reckons it; rows without an id may go anywhere."""
+    doc = F.col("doc_id")
+    mixed = doc.bitwiseXOR(F.shiftright(doc, 11)).bitwiseXOR(F.shiftright(doc, 23))
+    return F.coalesce(F.pmod(mixed, F.lit(parts)), F.pmod(F.xxhash64("text"), F.lit(parts))).cast("int")
 
 
 def _cut(batches: Iterator[pa.RecordBatch], width: int, names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Cut marked runs from texts; a document's marks come right before its rows."""
-    key, starts = None, []
+    """Cut marked runs from texts; all marks come before the first text."""
+    packed: list[pa.RecordBatch] = []
+    doc = start = np.empty(0, np.int64)
     for batch in batches:
-        keys, marks = arrow_column(batch, "_key").to_pylist(), arrow_column(batch, "_starts").to_pylist()
-        rows, covered = [], {}
-        for i, (k, mark) in enumerate(zip(keys, marks)):
-            if k != key or k is None:
-                key, starts = k, []
-            if mark is not None:
-                starts.append(mark)
-                continue
-            if starts:
-                covered[len(rows)] = np.frombuffer(b"".join(starts), "<u4").astype(np.int64)
-            rows.append(i)
-        if not rows:
+        is_text = arrow_column(batch, "_docs").is_null()
+        if is_text.true_count < batch.num_rows:
+            own = batch.filter(pa.compute.invert(is_text)).select([f"_{n}" for n in _NAMES])
+            packed.append(own.rename_columns(_NAMES))
+        kept = batch.filter(is_text)
+        if not kept.num_rows:
             continue
-        kept = batch.take(pa.array(rows))
+        if packed:
+            doc, start, _ = _unpack(packed)
+            order = np.argsort(doc, kind="stable")
+            doc, start = doc[order], start[order]
+            packed.clear()
+        ids = arrow_column(kept, "doc_id")
+        known = ids.is_valid().to_numpy(zero_copy_only=False)
+        first, last = (np.searchsorted(doc, ids.fill_null(0).to_numpy(), side) for side in ("left", "right"))
+        covered = {i: start[first[i] : last[i]] for i in np.flatnonzero(known & (last > first)).tolist()}
         texts_in = arrow_column(kept, "text")
-        n_words, n_removed, out = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64), {}
+        n_words, n_removed, out = np.zeros(kept.num_rows, np.int64), np.zeros(kept.num_rows, np.int64), {}
         for texts in text_slices(texts_in):
             words = split_words(texts)
             n_words[texts.first : texts.first + len(texts)] = np.diff(words.bounds)
@@ -203,12 +213,9 @@ def without_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES + 1)
     marks = _marked_runs(docs.where("doc_id is not null and text is not null").select("doc_id", "text"), width, parts)
     names = docs.columns
-    rows = docs.withColumns({"_key": F.col("doc_id"), "_starts": F.lit(None).cast("binary")})
-    marks = marks.select(F.col("doc_id").alias("_key"), F.col("starts").alias("_starts"))
-    # Rows without an id have no marks, so they may go anywhere.
-    spread = F.coalesce(F.xxhash64("_key"), F.xxhash64("text"))
-    together = rows.unionByName(marks, allowMissingColumns=True).repartition(parts, spread) \
-        .sortWithinPartitions("_key", F.col("_starts").isNull())
+    marks = marks.select(F.col("part").alias("_home"), *[F.col(n).alias(f"_{n}") for n in _NAMES])
+    together = docs.withColumn("_home", _home(parts)).unionByName(marks, allowMissingColumns=True) \
+        .repartitionById(parts, "_home").sortWithinPartitions(F.col("_docs").isNull())
     schema = docs.schema.add("n_words", "long").add("n_removed", "long")
     return together.mapInArrow(lambda batches: _cut(batches, width, names), schema)
 
