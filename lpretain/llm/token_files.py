@@ -98,7 +98,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row per file, so a single ordered pass over them is small.
     before = Window.orderBy("file_number").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("file_number", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    return files.join(bases, "file_number").withColumn("start", F.col("base") + F.col("file_start")).drop("base")
+    # Their number is that of the files, so the words need not be shuffled for them.
+    return files.join(F.broadcast(bases), "file_number").withColumn("start", F.col("base") + F.col("file_start")).drop("base")
 
 
 def token_file_digest(spark: SparkSession, path: str) -> DataFrame:
