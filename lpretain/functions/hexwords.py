@@ -28,7 +28,7 @@ _TWO_255 = 1 << 255
 
 
 def _strip_0x(c: Column) -> Column:
-    return F.when(F.lower(F.substring(c, 1, 2)) == "0x", F.substring(c, 3, 1 << 24)).otherwise(c)
+    return F.when(F.lower(F.substring(c, 1, 2)) == "0x", F.substr(c, F.lit(3))).otherwise(c)
 
 
 def hex_digits(col: Column | str) -> Column:

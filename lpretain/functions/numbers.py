@@ -2,7 +2,7 @@
 
 Older loaders stored every column as text.  Integers appear as decimal text,
 as decimal text with a ``.0`` suffix, or as ``0x`` hex; absent values appear
-as NULL, ``''``, ``'None'`` or ``'nan'``.  These helpers turn such text into
+as NULL, ``''`` or ``'None'``, and in number columns also as ``'nan'``.  These helpers turn such text into
 typed values with JVM-side expressions only.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text forms that older loaders wrote for a missing value.
-ABSENT_TEXT = ("", "None", "nan")
+ABSENT_TEXT = ("", "None")
 
 
 def absent_to_null(col: Column | str) -> Column:
@@ -31,7 +31,7 @@ def read_long(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     plain = c.try_cast("bigint")
     t = F.trim(c)
-    digits = F.substring(t, 3, 1 << 20)
+    digits = F.substr(t, F.lit(3))
     hex_value = F.when(digits.rlike("^[0-9a-fA-F]+$"), F.conv(digits, 16, 10).try_cast("bigint"))
     dotted = F.regexp_extract(t, r"^([+-]?[0-9]+)\.0*$", 1)
     return (

@@ -15,8 +15,8 @@ TWO_256 = "115792089237316195423570985008687907853269984665640564039457584007913
 
 
 def absent(x: str) -> str:
-    """NULL for the absent-value spellings NULL, '', 'None' and 'nan'."""
-    return f"(CASE WHEN {x} IN ('', 'None', 'nan') THEN NULL ELSE {x} END)"
+    """NULL for the absent-value spellings NULL, '' and 'None'."""
+    return f"(CASE WHEN {x} IN ('', 'None') THEN NULL ELSE {x} END)"
 
 
 def read_long(x: str) -> str:

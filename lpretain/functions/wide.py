@@ -75,7 +75,7 @@ def negate_text(text: Column) -> Column:
     """Exact negation of canonical decimal text."""
     return (
         F.when(text == "0", text)
-        .when(F.substring(text, 1, 1) == "-", F.substring(text, 2, 1 << 10))
+        .when(F.substring(text, 1, 1) == "-", F.substr(text, F.lit(2)))
         .otherwise(F.concat(F.lit("-"), text))
     )
 

@@ -214,7 +214,7 @@ def log_quarantine(raw_logs: DataFrame, headers: DataFrame) -> DataFrame:
         return ~ok & ~absent if may_be_absent else ~ok | col.isNull()
 
     any_bad_hex = (
-        bad_hex("topic0", False) | bad_hex("topic1", True) | bad_hex("topic2", True)
+        bad_hex("topic0", True) | bad_hex("topic1", True) | bad_hex("topic2", True)
         | bad_hex("topic3", True) | bad_hex("data", False)
     )
     reason = (

@@ -67,9 +67,3 @@ def event_rows(store: Store, load_id: str | None = None) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def event_table(store: Store, name: str) -> DataFrame:
-    return state.read_loaded(store, state.EVENT_TABLES[name], state.EVENT_SCHEMAS[name]).select(
-        *state.EVENT_SCHEMAS[name].names
-    )

@@ -18,6 +18,8 @@ from lpretain.sources.bronze import LOG_ID, collapse_copies, dedupe_headers, nor
 from lpretain.sources.markers import latest_markers, upsert_markers
 from lpretain.sources.tables import Store
 
+PENDING = "ingest/pending"
+
 
 def chain_heights(headers: DataFrame) -> DataFrame:
     """Greatest landed block per chain (one row per chain)."""
@@ -42,24 +44,30 @@ def pending_logs(bronze: DataFrame, headers: DataFrame, markers: DataFrame) -> t
 
 
 def incremental_ingest(store: Store, raw_logs: DataFrame, raw_headers: DataFrame,
-                       write_markers: bool = True) -> str:
+                       write_markers: bool = True, write_headers: bool = True) -> str:
     """Load new logs and headers into the store's bronze; returns the load id.
 
-    ``write_markers=False`` stops after the row writes, as a crash between
-    the two writes would.
+    The headers are those of all logs above the markers, not only of the
+    rows just written: after a crash between the two writes the logs are
+    there already but their headers are not.  ``write_headers=False`` and
+    ``write_markers=False`` stop before that write, as such a crash would.
     """
     load_id = state.new_load_id()
     headers = dedupe_headers(raw_headers)
     markers = state.read_markers(store)
     new, moves = pending_logs(normalize_logs(raw_logs), headers, markers)
+    pending_path = f"{store.path(PENDING)}/{state.LOAD}={load_id}"
+    new.write.parquet(pending_path)
+    pending = store.spark.read.schema(state.BRONZE_LOG_SCHEMA).parquet(pending_path)
 
     existing = state.read_loaded(store, state.BRONZE_LOGS, state.BRONZE_LOG_SCHEMA)
-    fresh = new.join(state.overlapping_ids(existing, new), LOG_ID, "left_anti")
+    fresh = pending.join(state.overlapping_ids(existing, pending), LOG_ID, "left_anti")
     fresh.withColumn(state.LOAD, F.lit(load_id)).write.mode("append") \
         .partitionBy("chain_name", state.LOAD).parquet(store.path(state.BRONZE_LOGS))
+    if not write_headers:
+        return load_id
 
-    written = state.rows_of_load(store, state.BRONZE_LOGS, state.BRONZE_LOG_SCHEMA, load_id)
-    blocks = written.select("chain_name", F.col("block_number").alias("number")).distinct()
+    blocks = pending.select("chain_name", F.col("block_number").alias("number")).distinct()
     old_headers = state.read_loaded(store, state.BRONZE_HEADERS, state.BRONZE_HEADER_SCHEMA)
     new_headers = headers.join(blocks, ["chain_name", "number"], "left_semi") \
         .join(state.overlapping_ids(old_headers, blocks, ["chain_name", "number"], "number"),
@@ -67,7 +75,7 @@ def incremental_ingest(store: Store, raw_logs: DataFrame, raw_headers: DataFrame
     new_headers.withColumn(state.LOAD, F.lit(load_id)).write.mode("append") \
         .partitionBy("chain_name", state.LOAD).parquet(store.path(state.BRONZE_HEADERS))
 
-    if write_markers:
+    if write_markers and not moves.isEmpty():
         store.write_snapshot(state.MARKERS, upsert_markers(markers, moves, "ingest"))
     return load_id
 

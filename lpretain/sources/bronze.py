@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lpretain.functions.numbers import absent_to_null, read_long
-from lpretain.sources.landed import Landed
 
 LOG_ID = ["chain_name", "block_number", "log_index"]
 
@@ -105,7 +104,3 @@ def log_range_scan(
         "number", "timestamp"
     )
     return selected.select(*log_cols), block_headers
-
-
-def bronze_from_landed(landed: Landed) -> DataFrame:
-    return normalize_logs(landed.chain_logs)

@@ -9,11 +9,15 @@ the previous version in force.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+_VERSION = StructType([StructField("version", LongType(), True)])
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,11 +56,17 @@ def read_optional(spark: SparkSession, path: str, schema: StructType) -> DataFra
 def write_text_table(df: DataFrame, path: str, mode: str) -> None:
     """Write every column as text, creating the table when absent.
 
-    An empty frame still creates the table with its columns.
+    An empty frame still creates the table with its columns.  A floating NaN
+    is an absent value, so it becomes NULL.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(mode)
-    df.select(*[df[c].cast("string").alias(c.lower()) for c in df.columns]).write.mode(mode).parquet(path)
+
+    def as_text(name: str, kind: str) -> Column:
+        value = F.nanvl(df[name], F.lit(None)) if kind in ("float", "double") else df[name]
+        return value.cast("string").alias(name.lower())
+
+    df.select(*[as_text(*c) for c in df.dtypes]).write.mode(mode).parquet(path)
 
 
 class Store:
@@ -85,30 +95,18 @@ class Store:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
 
-    def overwrite_part(self, name: str, part: str, df: DataFrame) -> None:
-        """Replace one sub-folder of a table (idempotent per part)."""
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/{part}")
-
     # Snapshot tables -----------------------------------------------------
-    # A snapshot table is partitioned by a version column ``v``; each write
-    # adds a new version and readers take the greatest one.  Spark's commit
-    # protocol only publishes a version once all its files are in place.
+    # Each write puts its rows in a version folder of its own and then adds
+    # the version's number to a small pointer table.  Readers take the
+    # greatest number there and read that folder only, so a write that stops
+    # half-way changes nothing and an empty one leaves an empty table.
 
     def read_snapshot(self, name: str, schema: StructType) -> DataFrame | None:
-        from pyspark.sql import functions as F
-        from pyspark.sql.types import LongType, StructField
-
-        full = StructType(list(schema.fields) + [StructField("v", LongType(), True)])
-        df = self.read(name, full)
-        if df is None:
-            return None
-        newest = F.broadcast(df.agg(F.max("v").alias("_newest")))
-        return df.join(newest, df["v"] == newest["_newest"], "inner").select(*schema.names)
+        written = self.read(f"{name}/written", _VERSION)
+        newest = written.agg(F.max("version")).first()[0] if written is not None else None
+        return None if newest is None else self.read(f"{name}/versions/{newest}", schema)
 
     def write_snapshot(self, name: str, df: DataFrame) -> None:
-        import time
-
-        from pyspark.sql import functions as F
-
         version = time.time_ns() // 1000
-        df.withColumn("v", F.lit(version)).write.mode("append").partitionBy("v").parquet(self.path(name))
+        df.write.parquet(self.path(f"{name}/versions/{version}"))
+        self.spark.createDataFrame([(version,)], _VERSION).coalesce(1).write.mode("append").parquet(self.path(f"{name}/written"))

@@ -2,17 +2,18 @@
 
 Each micro-batch is typed, joined to the block headers of its own block
 range (a one-row-per-chain range table is broadcast to prune the header
-scan), reduced to one row per log, and decoded.  Rows already held by the
-event tables from earlier batches are anti-joined away, so a log landed in
-two files is written once and the result does not depend on how the input
-is split.  Decode markers advance after each batch's rows.
+scan), reduced to one row per log, and decoded.  Every batch keeps its copy
+of a log, and readers of the event tables choose among the copies as one
+batch would, so the result does not depend on how the input is split or in
+which order files arrive.  Decode markers advance after each batch's rows and
+never move back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -21,7 +22,7 @@ from lpretain.operators import decode
 from lpretain.plans import state
 from lpretain.schemas import BASE_EVENT_COLUMNS
 from lpretain.sources.bronze import LOG_ID, normalize_logs
-from lpretain.sources.markers import upsert_markers
+from lpretain.sources.markers import latest_markers, upsert_markers
 from lpretain.sources.tables import Store
 
 BATCH = "batch_id"
@@ -42,10 +43,14 @@ def _event_path(store: Store, name: str) -> str:
 
 
 def read_stream_events(store: Store, name: str) -> DataFrame:
+    """One row per log of an event table: of its copies from several batches, the one that a single batch would keep."""
     schema = state.EVENT_SCHEMAS[name]
     with_batch = StructType(list(schema.fields) + [StructField(BATCH, LongType(), True)])
-    df = store.read(f"stream/{state.EVENT_TABLES[name]}", with_batch)
-    return df if df is not None else store.spark.createDataFrame([], with_batch)
+    df = store.read_or_empty(f"stream/{state.EVENT_TABLES[name]}", with_batch)
+    rest = [c for c in schema.names if c not in (*LOG_ID, "transaction_index")]
+    best = Window.partitionBy(*LOG_ID).orderBy(
+        F.col("transaction_index").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in rest], BATCH)
+    return df.withColumn("_copy", F.row_number().over(best)).where("_copy = 1").drop("_copy")
 
 
 def decode_batch(store: Store, headers: DataFrame, batch: DataFrame, batch_id: int,
@@ -57,14 +62,16 @@ def decode_batch(store: Store, headers: DataFrame, batch: DataFrame, batch_id: i
     timed = store.spark.read.parquet(timed_path)
     for name in state.EVENT_TABLES:
         schema = state.EVENT_SCHEMAS[name]
-        earlier = state.overlapping_ids(read_stream_events(store, name).where(F.col(BATCH) < batch_id), timed)
         rows = decode.DECODERS[name](timed).select(*schema.names)
-        fresh = rows.join(earlier, LOG_ID, "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{_event_path(store, name)}/{BATCH}={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{_event_path(store, name)}/{BATCH}={batch_id}")
         if stop_hook is not None:
             stop_hook(batch_id, name)
     reached = timed.groupBy("chain_name", "pool_address").agg(F.max("block_number").alias("last_block"))
-    store.write_snapshot(state.MARKERS, upsert_markers(state.read_markers(store), reached, "decode"))
+    markers = state.read_markers(store)
+    before = latest_markers(markers, "decode").withColumnRenamed("last_block", "_before")
+    reached = reached.join(before, ["chain_name", "pool_address"], "left").select(
+        "chain_name", "pool_address", F.greatest("last_block", "_before").alias("last_block"))
+    store.write_snapshot(state.MARKERS, upsert_markers(markers, reached, "decode"))
 
 
 def run_decode_stream(spark: SparkSession, landing: str, headers: DataFrame, store: Store,

@@ -10,11 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lpretain import jobs
+from lpretain.functions.quantiles import bounded_median
 from lpretain.pipeline import Pipeline
 from lpretain.plans import ingest, state
 from lpretain.schemas import BASE_EVENT_COLUMNS
+from lpretain.sources.bronze import dedupe_headers
 from lpretain.sources.landed import Landed
-from lpretain.sources.tables import Store
+from lpretain.sources.tables import Store, write_text_table
+from lpretain.streaming import decode_stream
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +65,57 @@ def test_ingest_crash_replay_equals_one_run(spark, folder):
     replayed = jobs.ingest_crash_replay(spark, folder)
     cols = [c for c in once.columns if c != state.LOAD]
     assert _bag(replayed, cols) == _bag(once, cols)
+
+
+def test_crash_between_logs_and_headers_loses_nothing(spark, folder):
+    landed = Landed(spark, folder)
+    stores = [Store.fresh(spark, label) for label in ("ingest-clean", "ingest-stopped")]
+    for store in stores:
+        state.seed(store, markers=landed.ingest_markers)
+    clean, stopped = stores
+    ingest.incremental_ingest(clean, landed.chain_logs, landed.block_headers)
+    ingest.incremental_ingest(stopped, landed.chain_logs, landed.block_headers, write_headers=False)
+    ingest.incremental_ingest(stopped, landed.chain_logs, landed.block_headers)
+    marker = ["pipeline", "chain_name", "pool_address", "last_block"]
+    for rows, cols in ((ingest.bronze_logs, state.BRONZE_LOG_SCHEMA.names), (ingest.bronze_headers, state.BRONZE_HEADER_SCHEMA.names),
+                       (state.read_markers, marker)):
+        found = _bag(rows(stopped), cols)
+        assert found and found == _bag(rows(clean), cols)
+
+
+def test_stream_does_not_depend_on_file_order(spark, folder, scratch):
+    landed = Landed(spark, folder)
+    headers = dedupe_headers(landed.block_headers)
+    bare = F.coalesce(F.col("transaction_index").isin("", "None", "nan"), F.lit(True))
+    parts = [landed.chain_logs.where(bare), landed.chain_logs.where(~bare)]
+    results = []
+    for label, batches in (("one", [landed.chain_logs]), ("forward", parts), ("backward", parts[::-1])):
+        store = Store.fresh(spark, f"order-{label}")
+        for number, batch in enumerate(batches):
+            decode_stream.decode_batch(store, headers, batch, number)
+        markers = state.read_markers(store)
+        results.append((_bag(decode_stream.stream_event_rows(store), EVENT_COLS), _bag(markers, ["chain_name", "pool_address", "last_block"])))
+    assert results[0][0] and results[0] == results[1] == results[2]
+
+
+def test_snapshot_tables(spark):
+    store = Store.fresh(spark, "snapshots")
+    rows = spark.createDataFrame([(1,)], "n int")
+    store.write_snapshot("t", rows)
+    rows.write.parquet(store.path("t/versions/9999999999999999"))  # a write that stopped before its pointer
+    assert store.read_snapshot("t", rows.schema).count() == 1
+    store.write_snapshot("t", rows.limit(0))
+    assert store.read_snapshot("t", rows.schema).count() == 0
+
+
+def test_text_table_values(spark, scratch):
+    write_text_table(spark.sql("select double('NaN') as A, 'nan' as b, 1.5D as c"), f"{scratch}/t", "append")
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/t").collect()] == [(None, "nan", "1.5")]
+
+
+def test_median_is_exact_in_small_groups_and_close_in_large_ones(spark):
+    rows = spark.range(1, 101).select(F.col("id").alias("size"), F.explode(F.sequence(F.lit(1), "id")).alias("v")) \
+        .union(spark.range(20_000).select(F.lit(0), "id"))
+    found = {r["size"]: r["median"] for r in bounded_median(rows, ["size"], "v").collect()}
+    assert all(found[n] == (n + 1) / 2 for n in range(1, 101))
+    assert abs(found[0] - 10_000) <= 200
