@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lpretain.llm.textwords import arrow_column, text_slices
 from lpretain.llm.token_files import id_checksums
@@ -147,7 +148,7 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     columns are kept; own columns named sequence_id or offset are replaced.
     """
     kept = examples.drop("sequence_id", "offset")
-    schema = kept.schema.add("sequence_id", "long").add("offset", "long")
+    schema = StructType([*kept.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 40

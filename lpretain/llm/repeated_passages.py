@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lpretain.llm.textwords import arrow_column, blobs, split_words, text_slices, window_hashes, word_hashes
 from lpretain.sources.landed import table_path
@@ -216,7 +217,7 @@ def without_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     marks = marks.select(F.col("part").alias("_home"), *[F.col(n).alias(f"_{n}") for n in _NAMES])
     together = docs.withColumn("_home", _home(parts)).unionByName(marks, allowMissingColumns=True) \
         .repartitionById(parts, "_home").sortWithinPartitions(F.col("_docs").isNull())
-    schema = docs.schema.add("n_words", "long").add("n_removed", "long")
+    schema = StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     return together.mapInArrow(lambda batches: _cut(batches, width, names), schema)
 
 

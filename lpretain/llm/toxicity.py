@@ -28,6 +28,8 @@ _U = np.uint64
 MAX_LABELLED = 20_000
 #: Word features kept, by how much they tell about any category.
 VOCABULARY = 4096
+#: Standard deviations that a feature's count in some category must be off to be kept.
+LEAST_TELLING = 3.5
 STEM_BYTES = 6
 FOLDS = 5
 
@@ -139,7 +141,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, categories: list[str],
     # How far each feature's count in a category is from what its frequency lets expect, in standard deviations.
     off = [F.abs(F.sum(c) - F.count("*") * ((totals[c] or 0) / n)) / F.sqrt(F.count("*") * ((totals[c] or 0) / n) + 1) for c in categories]
     chosen = words.groupBy("feature").agg(F.count("*").alias("texts"), F.greatest(*off, F.lit(0.0)).alias("tells")) \
-        .where("texts >= 3").orderBy(F.desc("tells"), "feature").limit(VOCABULARY)
+        .where((F.col("texts") >= 3) & (F.col("tells") >= LEAST_TELLING)).orderBy(F.desc("tells"), "feature").limit(VOCABULARY)
     vocabulary = np.sort(chosen.select("feature").toArrow()["feature"].to_numpy().view(_U))
 
     def known(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
