@@ -25,13 +25,13 @@ from lpretain.sources.landed import table_path
 
 _U = np.uint64
 #: Labelled rows that the models are fitted on at most; more are thinned by a hash of their id.
-MAX_LABELLED = 20_000
+MAX_LABELLED = 10_000
 #: Word features kept, by how much they tell about any category.
 VOCABULARY = 4096
 #: Standard deviations that a feature's count in some category must be off to be kept.
 LEAST_TELLING = 3.5
 STEM_BYTES = 6
-FOLDS = 5
+FOLDS = 3
 
 #: Words that tell the kind of abuse in texts that are labelled toxic.
 ABUSE = {
@@ -72,7 +72,7 @@ class Linear(NamedTuple):
 
 
 def fit_linear(rows: np.ndarray, columns: np.ndarray, width: int, earlier: np.ndarray, labels: np.ndarray,
-               steps: int = 300, rate: float = 0.1, decay: float = 1e-4) -> Linear:
+               steps: int = 100, rate: float = 0.1, decay: float = 1e-4) -> Linear:
     """Logistic regression by Adam over all rows; features are the words present and the earlier probabilities."""
     n, size = len(labels), width + earlier.shape[1]
     share = (labels.sum() + 0.5) / (n + 1)
