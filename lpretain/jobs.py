@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lpretain import schemas
-from lpretain.operators import decode, positions, quality, retention, staging, survival
+from lpretain.operators import decode, hazard, pools, positions, quality, retention, staging, survival
 from lpretain.pipeline import Pipeline
 from lpretain.plans import decode as decode_plan
 from lpretain.plans import ingest, marts, state
@@ -32,7 +32,8 @@ def bronze_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_log_dedupe(spark: SparkSession, folder: str) -> DataFrame:
-    return bronze.dedupe_logs(Pipeline(spark, folder).landed.chain_logs)
+    """Write the logs without copies as a new table."""
+    return Store.fresh(spark, "bronze").replace(state.BRONZE_LOGS, bronze.dedupe_logs(Landed(spark, folder).chain_logs))
 
 
 def header_dedupe(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,9 +68,21 @@ def decode_initialize(spark: SparkSession, folder: str) -> DataFrame:
     return Pipeline(spark, folder).decoded("Initialize")
 
 
+def decode_collect(spark: SparkSession, folder: str) -> DataFrame:
+    return Pipeline(spark, folder).decoded("Collect")
+
+
 def log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    p = Pipeline(spark, folder)
-    return decode.log_quarantine(p.landed.chain_logs, p.headers)
+    """Set unusable logs aside in a table of their own and decode the others."""
+    landed = Landed(spark, folder)
+    store = Store.fresh(spark, "quarantine")
+    state.seed(store, markers=landed.ingest_markers)
+    return decode_plan.decode_with_quarantine(store, landed.chain_logs, landed.block_headers)
+
+
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    landed = Landed(spark, folder)
+    return decode_plan.record_quarantine(Store.fresh(spark, "quarantine"), landed.chain_logs, landed.block_headers)
 
 
 # Staging -----------------------------------------------------------------
@@ -161,60 +174,62 @@ def median_hold_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return retention.campaign_retention(_mart(spark, folder))
+    """Replace the stored retention mart."""
+    return marts.retention_mart(Store.fresh(spark, "marts"), _mart(spark, folder))
 
 
 # Survival ----------------------------------------------------------------
 
-def _subjects(spark: SparkSession, folder: str) -> DataFrame:
-    """Survival subjects, checkpointed: every survival output reads the mart
-    several times (curves, bands, tests), and the decode beneath it must run
-    once, not once per branch."""
-    return checkpointed(survival.survival_input(Pipeline(spark, folder).lp_positions))
+def _subjects(spark: SparkSession, folder: str, pool: str | None) -> DataFrame:
+    """Survival subjects of all pools or of one, checkpointed: survival outputs
+    read them several times (curves, bands, tests), and the decode beneath
+    must run once, not once per branch."""
+    return checkpointed(survival_input(spark, folder, pool).select("lp_cohort", "status", "duration_seconds"))
 
 
-def survival_input(spark: SparkSession, folder: str) -> DataFrame:
-    return survival.survival_input(Pipeline(spark, folder).lp_positions)
+def survival_input(spark: SparkSession, folder: str, pool: str | None = None) -> DataFrame:
+    """The LP mart with durations in days.  Here and below, ``pool`` keeps one pool address, on any chain."""
+    return survival.survival_input(Pipeline(spark, folder).lp_positions, pool)
 
 
-def status_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return survival.status_summary(_subjects(spark, folder))
+def status_summary(spark: SparkSession, folder: str, pool: str | None = None) -> DataFrame:
+    return survival.status_summary(survival_input(spark, folder, pool))
 
 
-def risk_table(spark: SparkSession, folder: str) -> DataFrame:
-    return survival.risk_table(_subjects(spark, folder))
+def risk_table(spark: SparkSession, folder: str, pool: str | None = None) -> DataFrame:
+    return survival.risk_table(_subjects(spark, folder, pool))
 
 
-def km_curve(spark: SparkSession, folder: str) -> DataFrame:
-    return survival.km_curve(_subjects(spark, folder))
+def km_curve(spark: SparkSession, folder: str, pool: str | None = None) -> DataFrame:
+    return survival.km_curve(_subjects(spark, folder, pool))
 
 
-def km_confidence(spark: SparkSession, folder: str) -> DataFrame:
-    return survival.km_confidence(_subjects(spark, folder))
+def km_confidence(spark: SparkSession, folder: str, pool: str | None = None) -> DataFrame:
+    return survival.km_confidence(_subjects(spark, folder, pool))
 
 
-def km_median(spark: SparkSession, folder: str) -> DataFrame:
-    return survival.km_median(_subjects(spark, folder))
+def km_median(spark: SparkSession, folder: str, pool: str | None = None) -> DataFrame:
+    return survival.km_median(_subjects(spark, folder, pool))
 
 
-def km_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    return survival.km_by_cohort(_subjects(spark, folder))
+def km_by_cohort(spark: SparkSession, folder: str, pool: str | None = None) -> DataFrame:
+    return survival.km_by_cohort(_subjects(spark, folder, pool))
 
 
-def logrank_test(spark: SparkSession, folder: str) -> DataFrame:
-    return survival.logrank_test(_subjects(spark, folder))
+def logrank_test(spark: SparkSession, folder: str, pool: str | None = None) -> DataFrame:
+    return survival.logrank_test(_subjects(spark, folder, pool))
 
 
-def exit_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return survival.exit_histogram(_subjects(spark, folder))
+def exit_histogram(spark: SparkSession, folder: str, pool: str | None = None) -> DataFrame:
+    return survival.exit_histogram(_subjects(spark, folder, pool))
 
 
-def survival_report(spark: SparkSession, folder: str) -> DataFrame:
-    return survival.survival_report(_subjects(spark, folder))
+def survival_report(spark: SparkSession, folder: str, pool: str | None = None) -> DataFrame:
+    return survival.survival_report(_subjects(spark, folder, pool))
 
 
-def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return survival.dashboard_summary(_subjects(spark, folder))
+def dashboard_summary(spark: SparkSession, folder: str, pool: str | None = None) -> DataFrame:
+    return survival.dashboard_summary(_subjects(spark, folder, pool))
 
 
 def km_by_pool(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,6 +244,34 @@ def median_survival_by_pool(spark: SparkSession, folder: str) -> DataFrame:
     return survival.median_survival_by_pool(_mart(spark, folder))
 
 
+def km_by_pool_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return survival.km_by_pool_cohort(_mart(spark, folder))
+
+
+def cohort_hazard_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    return hazard.cohort_hazard_ratio(Pipeline(spark, folder).lp_positions)
+
+
+# Pools -------------------------------------------------------------------
+
+def pool_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return pools.pool_activity_daily(Pipeline(spark, folder).timed)
+
+
+def lp_fee_income(spark: SparkSession, folder: str) -> DataFrame:
+    return pools.lp_fee_income(Pipeline(spark, folder).timed)
+
+
+def load_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    landed = Landed(spark, folder)
+    return pools.load_freshness(landed.chain_logs, landed.ingest_markers, landed.chain_heights)
+
+
+def campaign_effect(spark: SparkSession, folder: str) -> DataFrame:
+    p = Pipeline(spark, folder)
+    return pools.campaign_effect(p.campaigns, p.landed.opportunity_payloads, p.lp_positions)
+
+
 # Quality -----------------------------------------------------------------
 
 def quality_models(p: Pipeline) -> dict[str, DataFrame]:
@@ -330,22 +373,34 @@ def stream_campaign_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 # Sources, markers and incremental loads ----------------------------------
 
-def log_range_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Logs of the busiest pool from just above its ingest marker to the
-    chain height, as the incremental load would request them."""
-    p = Pipeline(spark, folder)
-    busiest = p.bronze.groupBy("chain_name", "pool_address").count() \
-        .orderBy(F.desc("count"), "chain_name", "pool_address").first()
-    chain, pool = busiest["chain_name"], busiest["pool_address"]
-    floor = latest_markers(p.landed.ingest_markers, "ingest").where(
-        (F.col("chain_name") == chain) & (F.col("pool_address") == pool)).first()
-    height = p.headers.where(F.col("chain_name") == chain).agg(F.max("number")).first()[0]
-    start = (floor["last_block"] + 1) if floor is not None else 0
-    logs, _headers = bronze.log_range_scan(p.landed.chain_logs, p.landed.block_headers, chain, pool,
-                                           start, height if height is not None else -1)
+def log_range_scan(spark: SparkSession, folder: str, chain: str | None = None, pool: str | None = None,
+                   from_block: int = 0, to_block: int = 2**63 - 1) -> DataFrame:
+    """One pool's landed logs from ``from_block`` to ``to_block``.
+
+    The logs and the headers of their blocks are written side by side, as
+    ``scan/logs`` and ``scan/headers`` of a new store.  Without a chain or
+    pool the first landed one by name is taken.
+    """
+    store = Store.fresh(spark, "range-scan")
+    logs, _headers = write_range_scan(store, Landed(spark, folder), chain, pool, from_block, to_block)
     return logs
 
 
+def write_range_scan(store: Store, landed: Landed, chain: str | None, pool: str | None,
+                     from_block: int, to_block: int) -> tuple[DataFrame, DataFrame]:
+    """Logs and headers of one pool and block range, as written to the store."""
+    if chain is None or pool is None:
+        asked = landed.chain_logs
+        if chain is not None:
+            asked = asked.where(F.col("chain_name") == chain)
+        if pool is not None:
+            asked = asked.where(F.lower("address") == pool.lower())
+        first = asked.agg(F.min(F.struct("chain_name", F.lower("address").alias("pool"))).alias("first")).first()["first"]
+        chain, pool = first or (chain or "", pool or "")
+    logs, headers = bronze.log_range_scan(landed.chain_logs, landed.block_headers, chain, pool, from_block, to_block)
+    return store.replace("scan/logs", logs), store.replace("scan/headers", headers)
+
+
 def table_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the landed logs as a new text table and read it back."""
     store = Store.fresh(spark, "table-write")
@@ -395,6 +450,15 @@ def incremental_decode(spark: SparkSession, folder: str) -> DataFrame:
     return decode_plan.event_rows(store, load_id)
 
 
+def decode_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode above the landed markers, then the logs that those markers had passed by."""
+    p = Pipeline(spark, folder)
+    store = Store.fresh(spark, "backfill")
+    state.seed(store, markers=p.landed.ingest_markers)
+    decode_plan.incremental_decode(store, p.bronze, p.headers)
+    return decode_plan.event_rows(store, decode_plan.backfill(store, p.bronze, p.headers))
+
+
 def decode_crash_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Decode, fail before the markers, decode again: each log written once."""
     p = Pipeline(spark, folder)

@@ -42,7 +42,6 @@ EVENT_SIGNATURES = {
         "0xac49e518f90a358f652e4400164f05a5d8f7e35e7747279bc3a93dbf584e125a"
     ],
 }
-DECODED_TYPES = ("Mint", "Burn", "Swap", "Initialize")
 
 TIMED_LOG_COLUMNS = [
     "block_number", "transaction_hash", "transaction_index", "log_index", "timestamp",
@@ -60,10 +59,6 @@ def event_name(topic0: Column | str) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def signatures_of(name: str) -> list[str]:
-    return EVENT_SIGNATURES[name]
-
-
 def event_classify(raw_logs: DataFrame) -> DataFrame:
     """One row per log identity with its event name."""
     logs = collapse_copies(normalize_logs(raw_logs), keep=["topic0", "pool_address"])
@@ -172,23 +167,39 @@ def decode_initialize(timed: DataFrame) -> DataFrame:
     )
 
 
+def decode_collect(timed: DataFrame) -> DataFrame:
+    """Collect: owner and ticks from topics; recipient, amount0, amount1 from words 0-2."""
+    return _of_type(timed, "Collect").select(
+        *_base(),
+        topic_address("topic1").alias("owner"),
+        address_of(data_word("data", 0)).alias("recipient"),
+        signed_long(hex_digits("topic2")).alias("tick_lower"),
+        signed_long(hex_digits("topic3")).alias("tick_upper"),
+        uint_text(data_word("data", 1)).alias("amount0"),
+        uint_text(data_word("data", 2)).alias("amount1"),
+    )
+
+
 DECODERS = {
     "Mint": decode_mint,
     "Burn": decode_burn,
     "Swap": decode_swap,
     "Initialize": decode_initialize,
+    "Collect": decode_collect,
 }
 
 
-def decoded_base(timed: DataFrame) -> DataFrame:
-    """Base fields and event name of every log that has a decoder."""
-    named = timed.withColumn("event_name", event_name("topic0"))
-    return named.where(F.col("event_name").isin(*DECODED_TYPES)).select(
-        *BASE_EVENT_COLUMNS, "event_name"
-    )
+_HEX_VALUE = r"^0x[0-9a-fA-F]*$"
 
 
-_HEX_VALUE = r"^0x[0-9a-fA-F]*$"
+def has_bad_hex() -> Column:
+    """Whether a topic or ``data`` of a landed log is not ``0x`` and hex digits; absent topics pass."""
+    data = F.col("data")
+    bad = ~data.rlike(_HEX_VALUE) | data.isNull()
+    for name in ("topic0", "topic1", "topic2", "topic3"):
+        topic = F.col(name)
+        bad = bad | (~topic.rlike(_HEX_VALUE) & ~(topic.isNull() | topic.isin("", "None")))
+    return bad
 
 
 def log_quarantine(raw_logs: DataFrame, headers: DataFrame) -> DataFrame:
@@ -207,22 +218,18 @@ def log_quarantine(raw_logs: DataFrame, headers: DataFrame) -> DataFrame:
         h, (withb["chain_name"] == h["_hc"]) & (withb["_block"] == h["_hn"]), "left"
     )
 
-    def bad_hex(c: str, may_be_absent: bool) -> Column:
-        col = F.col(c)
-        absent = col.isNull() | col.isin("", "None")
-        ok = col.rlike(_HEX_VALUE)
-        return ~ok & ~absent if may_be_absent else ~ok | col.isNull()
-
-    any_bad_hex = (
-        bad_hex("topic0", True) | bad_hex("topic1", True) | bad_hex("topic2", True)
-        | bad_hex("topic3", True) | bad_hex("data", False)
-    )
     reason = (
         F.when(F.col("_block").isNull() | F.col("_logi").isNull(), F.lit("bad_number"))
-        .when(any_bad_hex, F.lit("bad_hex"))
+        .when(has_bad_hex(), F.lit("bad_hex"))
         .when(F.col("_has_header").isNull(), F.lit("no_header"))
     )
     return joined.select(
         "chain_name", "pool_address", "block_number", "log_index", "topic0",
         reason.alias("reason"),
     ).where(F.col("reason").isNotNull())
+
+
+def quarantine_report(quarantined: DataFrame) -> DataFrame:
+    """Quarantined rows per chain, pool and reason."""
+    return quarantined.groupBy("chain_name", F.lower("pool_address").alias("pool_address"), "reason").agg(
+        F.count(F.lit(1)).alias("n_logs"))

@@ -99,3 +99,12 @@ SELECT t.block_number, t.transaction_hash, t.transaction_index, t.log_index, t.t
        t.pool_address, t.topic0, t.topic1, t.topic2, t.topic3, t.data
 FROM timed t LEFT JOIN floors f ON t.chain_name = f.chain_name AND t.pool_address = f.pool_address
 WHERE t.block_number > coalesce(f.m, -1)"""
+
+COLLECT_COLUMNS = f"""{_BASE},
+  {address(digits('topic1'))} AS owner, {address(word('data', 0))} AS recipient,
+  {_tick('topic2')} AS tick_lower, {_tick('topic3')} AS tick_upper,
+  {uint_text(word('data', 1))} AS amount0, {uint_text(word('data', 2))} AS amount1"""
+
+# decode_collect: every Collect log with a header, decoded.
+COLLECT_EVENTS_SQL = f"""WITH {LOG_CTES}
+SELECT {COLLECT_COLUMNS} FROM timed WHERE topic0 IN ({_signature_list('Collect')})"""

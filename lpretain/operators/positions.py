@@ -28,10 +28,6 @@ PRE, DURING, POST = "pre_campaign", "during_campaign", "post_campaign"
 COHORTS = (PRE, DURING, POST)
 
 
-def _block_bucket():
-    return F.floor(F.col("block_number") / F.lit(BLOCK_BUCKET))
-
-
 def event_sequence(events: DataFrame, block_bucket: int = BLOCK_BUCKET) -> DataFrame:
     """1-based rank of each event within its position, in chain order."""
     seq = running_totals(

@@ -133,22 +133,28 @@ def km_median(subjects: DataFrame) -> DataFrame:
     )
 
 
-def km_grouped(subjects: DataFrame, key: str) -> DataFrame:
+def km_grouped(subjects: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Curve and band per group with the group's size as ``n_group``."""
-    km = km_table(subjects, [key])
-    sizes = subjects.groupBy(key).agg(F.count(F.lit(1)).alias("n_group"))
-    return km.join(sizes, key, "inner").select(
-        key, "n_group", "duration_seconds", "duration_days", "survival", "lower", "upper"
+    keys = list(keys)
+    km = km_table(subjects, keys)
+    sizes = subjects.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_group"))
+    return km.join(sizes, keys, "inner").select(
+        *keys, "n_group", "duration_seconds", "duration_days", "survival", "lower", "upper"
     )
 
 
 def km_by_cohort(subjects: DataFrame) -> DataFrame:
-    return km_grouped(subjects, "lp_cohort")
+    return km_grouped(subjects, ["lp_cohort"])
 
 
 def km_by_pool(lps: DataFrame) -> DataFrame:
     """Curves of every pool address at once, chains pooled."""
-    return km_grouped(survival_input(lps), "pool_address")
+    return km_grouped(survival_input(lps), ["pool_address"])
+
+
+def km_by_pool_cohort(lps: DataFrame) -> DataFrame:
+    """Curves of every campaign cohort inside each pool address, chains pooled."""
+    return km_grouped(survival_input(lps), ["pool_address", "lp_cohort"])
 
 
 def logrank(subjects: DataFrame, keys: Sequence[str] = (), pairs=DEFAULT_PAIRS,

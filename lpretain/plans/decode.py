@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from lpretain.operators import decode
 from lpretain.plans import state
 from lpretain.schemas import BASE_EVENT_COLUMNS
-from lpretain.sources.bronze import LOG_ID
+from lpretain.sources.bronze import LOG_ID, dedupe_headers, normalize_logs
 from lpretain.sources.markers import latest_markers, upsert_markers
 from lpretain.sources.tables import Store
 
 BATCHES = "decode/batches"
+QUARANTINE = "quarantine/logs"
+QUARANTINE_COUNTS = "quarantine/counts"
 
 
 def write_events(store: Store, timed: DataFrame, load_id: str) -> None:
@@ -30,8 +32,14 @@ def write_events(store: Store, timed: DataFrame, load_id: str) -> None:
         existing = state.overlapping_ids(state.read_loaded(store, table, schema), timed)
         rows = decode.DECODERS[name](timed).select(*schema.names)
         fresh = rows.join(existing, LOG_ID, "left_anti")
-        fresh.withColumn(state.LOAD, F.lit(load_id)).write.mode("append") \
-            .partitionBy(state.LOAD).parquet(store.path(table))
+        # One folder per load: even a type without rows gets a file that holds its columns.
+        fresh.write.parquet(f"{store.path(table)}/{state.LOAD}={load_id}")
+
+
+def _staged_batch(store: Store, timed: DataFrame, load_id: str) -> DataFrame:
+    path = f"{store.path(BATCHES)}/{state.LOAD}={load_id}"
+    timed.write.parquet(path)
+    return store.spark.read.schema(timed.schema).parquet(path)
 
 
 def incremental_decode(store: Store, bronze: DataFrame, headers: DataFrame,
@@ -44,9 +52,7 @@ def incremental_decode(store: Store, bronze: DataFrame, headers: DataFrame,
     load_id = state.new_load_id()
     markers = state.read_markers(store)
     floors = latest_markers(markers, "decode")
-    batch_path = f"{store.path(BATCHES)}/{state.LOAD}={load_id}"
-    decode.timed_logs(bronze, headers, floors).write.mode("overwrite").parquet(batch_path)
-    batch = store.spark.read.parquet(batch_path)
+    batch = _staged_batch(store, decode.timed_logs(bronze, headers, floors), load_id)
 
     write_events(store, batch, load_id)
     if write_markers:
@@ -55,6 +61,42 @@ def incremental_decode(store: Store, bronze: DataFrame, headers: DataFrame,
     return load_id
 
 
+def backfill(store: Store, bronze: DataFrame, headers: DataFrame) -> str:
+    """Decode the logs that markers passed by, because the log or its header
+    came late; returns the load id.
+
+    Every log with a header that no event table holds is added, wherever its
+    pool's marker stands; markers stay, and a second run adds nothing.
+    """
+    load_id = state.new_load_id()
+    wanted = [h for name in state.EVENT_TABLES for h in decode.EVENT_SIGNATURES[name]]
+    held = event_rows(store).select(*LOG_ID)
+    missed = decode.timed_logs(bronze, headers).where(F.col("topic0").isin(*wanted)).join(held, LOG_ID, "left_anti")
+    write_events(store, _staged_batch(store, missed.select(*decode.TIMED_LOG_COLUMNS), load_id), load_id)
+    return load_id
+
+
+def decode_with_quarantine(store: Store, raw_logs: DataFrame, raw_headers: DataFrame) -> DataFrame:
+    """Set unusable landed logs aside in a table of their own, with the
+    reason, and decode the others; returns the rows set aside.
+
+    Decoding already passes over logs without a number or header, so only
+    those with malformed hex have to be kept from it.
+    """
+    headers = dedupe_headers(raw_headers)
+    aside = store.replace(QUARANTINE, decode.log_quarantine(raw_logs, headers))
+    incremental_decode(store, normalize_logs(raw_logs.where(~decode.has_bad_hex())), headers)
+    return aside
+
+
+def record_quarantine(store: Store, raw_logs: DataFrame, raw_headers: DataFrame) -> DataFrame:
+    """Add this load's quarantine counts to those of earlier loads; returns this load's."""
+    counts = decode.quarantine_report(decode.log_quarantine(raw_logs, dedupe_headers(raw_headers)))
+    path = f"{store.path(QUARANTINE_COUNTS)}/{state.LOAD}={state.new_load_id()}"
+    counts.write.parquet(path)
+    return store.spark.read.schema(counts.schema).parquet(path)
+
+
 def event_rows(store: Store, load_id: str | None = None) -> DataFrame:
     """Base fields and event name of the rows in the four event tables."""
     frames = []

@@ -57,6 +57,12 @@ MARKERS = StructType([
     StructField("updated_at", TimestampType(), True),
 ])
 
+CHAIN_HEIGHTS = StructType([
+    StructField("chain_name", StringType(), True),
+    StructField("polled_at", TimestampType(), True),
+    StructField("height", LongType(), True),
+])
+
 # Campaign list response; amounts, timestamps and numbers are kept as text
 # so that 78-digit amounts keep every digit.
 CAMPAIGN_BODY = ArrayType(StructType([

@@ -18,6 +18,7 @@ _SCHEMAS = {
     "watch_urls": schemas.WATCH_URLS,
     "stored_campaigns": schemas.STORED_CAMPAIGNS,
     "ingest_markers": schemas.MARKERS,
+    "chain_heights": schemas.CHAIN_HEIGHTS,
 }
 
 

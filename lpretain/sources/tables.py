@@ -89,12 +89,6 @@ class Store:
         df = self.read(name, schema)
         return df if df is not None else self.spark.createDataFrame([], schema)
 
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        w = df.write.mode("append")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(name))
-
     # Snapshot tables -----------------------------------------------------
     # Each write puts its rows in a version folder of its own and then adds
     # the version's number to a small pointer table.  Readers take the
@@ -110,3 +104,8 @@ class Store:
         version = time.time_ns() // 1000
         df.write.parquet(self.path(f"{name}/versions/{version}"))
         self.spark.createDataFrame([(version,)], _VERSION).coalesce(1).write.mode("append").parquet(self.path(f"{name}/written"))
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Put ``df`` in place of the snapshot table's rows and return them as written."""
+        self.write_snapshot(name, df)
+        return self.read_snapshot(name, df.schema)
