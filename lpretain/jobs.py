@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lpretain import schemas
-from lpretain.operators import decode, hazard, pools, positions, quality, retention, staging, survival
+from lpretain.operators import decode, hazard, liquidity_value, pools, positions, quality, retention, staging, survival
 from lpretain.pipeline import Pipeline
 from lpretain.plans import decode as decode_plan
 from lpretain.plans import ingest, marts, state
@@ -123,7 +123,9 @@ def event_sequence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_liquidity(spark: SparkSession, folder: str) -> DataFrame:
-    return positions.running_liquidity(Pipeline(spark, folder).lp_events)
+    """Changes are decoded once: the running totals read them twice."""
+    events = Pipeline(spark, folder).lp_events.select(*positions.POSITION, "block_number", "log_index", "liquidity_delta")
+    return positions.running_liquidity(checkpointed(events))
 
 
 def latest_position_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,6 +260,11 @@ def pool_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
     return pools.pool_activity_daily(Pipeline(spark, folder).timed)
 
 
+def pool_tvl_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Logs with their block times are read in several branches, so they are joined once."""
+    return liquidity_value.pool_tvl_daily(checkpointed(Pipeline(spark, folder).timed))
+
+
 def lp_fee_income(spark: SparkSession, folder: str) -> DataFrame:
     return pools.lp_fee_income(Pipeline(spark, folder).timed)
 

@@ -82,7 +82,7 @@ def latest_position_state(events: DataFrame) -> DataFrame:
 
 def owner_position_counts(events: DataFrame) -> DataFrame:
     """Positions per owner and pool, and those still holding liquidity."""
-    pos = events.groupBy(*POSITION).agg(F.first("owner", ignorenulls=True).alias("owner"), *_limb_sums(events))
+    pos = events.groupBy(*LP, "tick_lower", "tick_upper").agg(*_limb_sums(events))
     return pos.groupBy(*LP).agg(
         F.count(F.lit(1)).alias("total_positions"),
         F.count_if(limbs_positive(F.col("_s2"), F.col("_s1"), F.col("_s0"))).alias("active_positions"),

@@ -15,6 +15,7 @@ from lpretain import jobs
 from lpretain.operators import decode, pools, survival
 from lpretain.operators.decode import EVENT_SIGNATURES
 from lpretain.operators.hazard import cohort_hazard_ratio
+from lpretain.operators.liquidity_value import pool_tvl_daily
 from lpretain.operators.positions import COHORTS, DURING, POST, PRE
 from lpretain.pipeline import Pipeline
 from lpretain.plans import decode as decode_plan
@@ -190,3 +191,35 @@ def test_curves_inside_pools_equal_those_of_one_pool(spark):
     assert rounded(inside) == rounded(one)
     assert rounded(by_pool.drop("n_group")) == rounded(alone)
     assert {r[0] for r in by_pool.select("n_group").collect()} == {lps.where(F.col("pool_address") == pool).count()}
+
+
+def test_daily_value_equals_a_sum_over_positions(spark):
+    made = Landing()
+    price = {0: 2**96, 3: int(1.02 * 2**96), 6: 2**95}
+    made.mint(10, owner=1, amount=10**30, lower=-60, upper=60, time=T0 - DAY)  # before the first swap
+    made.swap(20, 1, -1, 5, 5, 0, time=T0)
+    made.swap(21, 1, -1, price[0], 5, 0, time=T0 + 5)  # the day's last swap counts
+    made.mint(22, owner=2, amount=2**127, lower=100, upper=900, time=T0 + DAY)
+    made.burn(23, owner=2, amount=2**127 - 7, lower=100, upper=900, time=T0 + 2 * DAY)
+    made.swap(24, 1, -1, price[3], 5, 0, time=T0 + 3 * DAY)
+    made.mint(25, owner=3, amount=10**20, lower=60, upper=-60, time=T0 + 3 * DAY)  # no range
+    made.burn(26, owner=1, amount=10**30, lower=-60, upper=60, time=T0 + 5 * DAY)
+    made.burn(27, owner=4, amount=10**9, lower=-60, upper=60, time=T0 + 5 * DAY)  # below zero: worth nothing
+    made.swap(28, 1, -1, price[6], 5, 0, time=T0 + 6 * DAY)
+    changes = [(-1, 1, 10**30, -60, 60), (1, 2, 2**127, 100, 900), (2, 2, 7 - 2**127, 100, 900), (5, 1, -(10**30), -60, 60)]
+    rows = pool_tvl_daily(_timed(spark, made)).orderBy("day").collect()
+    assert [(r["day"] - rows[0]["day"]).days for r in rows] == list(range(7)) and str(rows[0]["day"]) == "2024-01-01"
+    for day, row in enumerate(rows):
+        s = price[max(d for d in price if d <= day)] / 2**96
+        held: dict[tuple, int] = {}
+        for since, owner, change, low, high in changes:
+            if since <= day:
+                held[owner, low, high] = held.get((owner, low, high), 0) + change
+        amount0 = amount1 = 0.0
+        for (_, low, high), liquidity in held.items():
+            a, b = 1.0001 ** (low / 2), 1.0001 ** (high / 2)
+            c = min(max(s, a), b)
+            amount0, amount1 = amount0 + liquidity * (1 / c - 1 / b), amount1 + liquidity * (c - a)
+        assert row["open_positions"] == sum(v > 0 for v in held.values())
+        assert np.allclose([row["spot_price"], row["amount0"], row["amount1"], row["tvl_token1"]],
+                           [s * s, amount0, amount1, amount0 * s * s + amount1], rtol=1e-9)
