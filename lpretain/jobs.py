@@ -1,8 +1,9 @@
 """Runnable jobs: each takes a Spark session and the folder of landed
 tables, and returns the job's result as a DataFrame.
 
-Jobs that only read build a lazy plan.  Jobs that load or decode
-incrementally write their tables under a fresh folder inside the session's
+Many jobs that only read build a lazy plan; those that need one input in
+several branches compute it first.  Jobs that load, decode or store write
+their tables under a fresh folder inside the session's
 ``spark.checkpoint.dir`` (the shared folder the cluster names for durable
 intermediate data) and return what they wrote, read back.
 """
