@@ -51,7 +51,9 @@ FULL_TEXTS = [
     ("ISC", f"{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n\n{_ISC_TERMS}"),
     ("0BSD", f"{_ISC_GRANT}.\n\n{_ISC_TERMS}"),
     ("BSD-2-Clause", _BSD_START + _BSD_TERMS),
+    ("BSD-2-Clause", "BSD 2-Clause License\n\n" + _BSD_START + _BSD_TERMS),
     ("BSD-3-Clause", _BSD_START + _BSD_NAMES + _BSD_TERMS),
+    ("BSD-3-Clause", "BSD 3-Clause License\n\n" + _BSD_START + _BSD_NAMES + _BSD_TERMS),
 ]
 
 # Names as notices write them.
@@ -72,6 +74,13 @@ _NAMES = {
 }
 _OPENINGS = ["Licensed under", "Released under", "Distributed under", "This work is licensed under",
              "This software is licensed under", "This file is licensed under", "SPDX-License-Identifier:"]
+#: Words that follow a copyright notice in known licences.
+AFTER_NOTICES = [
+    *_OPENINGS, "Permission is hereby granted", "Permission to use", "Permission is granted to copy", "Redistribution and use in source",
+    "Everyone is permitted to copy", "This program is free software", "This library is free software", "This program comes with",
+    "Gnomovision comes with", "Contributor(s)", "MIT License", "The MIT License", "ISC License", "BSD 2-Clause License", "BSD 3-Clause License",
+    "Apache License Version", "GNU General Public License Version", "GNU Lesser General Public License Version", "Mozilla Public License Version",
+]
 
 
 def known_texts() -> list[tuple[str, str]]:

@@ -1,18 +1,20 @@
 """Licences found by looking up digests of canonical texts.
 
 A text is brought to a canonical form: lower case, one spelling for words that
-licences spell in several ways, no copyright lines and no punctuation.  Two
-texts with the same form have the same digest, so one hash join finds every
-text that is a known licence.  Whole documents are looked up, and so is every
-line, since notices also stand inside other texts.
+licences spell in several ways, no copyright notices, line breaks or
+punctuation.  Two texts with the same form have the same digest, so one hash
+join finds every text that is a known licence.  Whole documents are looked up,
+and so is every line, since notices also stand inside other texts.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lpretain.llm.licence_texts import known_texts
+from lpretain.llm.licence_texts import AFTER_NOTICES, known_texts
 from lpretain.sources.landed import table_path
 
 #: Spellings that count as the same word.
@@ -20,30 +22,47 @@ SPELLINGS = {
     "licence": "license", "licenced": "licensed", "licences": "licenses", "sub license": "sublicense",
     "non infringement": "noninfringement", "copyright owner": "copyright holder", "copyright owners": "copyright holders",
     "favour": "favor", "organisation": "organization", "programme": "program", "whilst": "while",
+    "http": "https",
 }
+_NEXT = "|".join(sorted({r"\s+".join(re.findall(r"[a-z0-9]+", x.lower())) for x in AFTER_NOTICES}))
+_SIGNED = r"(?:\bcopyright\s+(?=©|\d{4}\b|yyyy\b|year\b)|(?<!\S)©(?=\s+\d{4}\b))"
+_NAMED = r"\bcopyright\s++(?!(?:holders?|owners?|notices?|laws?|licenses?|statements?|lines?|interest|and|or|in|on|to|is|also|like)\b)"
+_PARAGRAPH = r"(?:(?!\n\s*\n).)"  # never past the end of a paragraph
+#: Copyright notices: with a sign or year up to the words that follow one in a licence or the paragraph's end, else only up to such words.
+NOTICES = (
+    rf"(?s){_SIGNED}{_PARAGRAPH}{{0,400}}?(?=\s+(?:{_NEXT})\b|\s*(?:\n\s*\n|$))"
+    rf"|{_NAMED}{_PARAGRAPH}{{0,80}}?(?=\s+(?:{_NEXT})\b)"
+    r"|\ball\s+rights\s+reserved\b"
+)
+
+
+def _words(text: Column) -> Column:
+    """Lower-case words with white space around them; line breaks stay."""
+    words = F.replace(F.lower(text), F.lit("(c)"), F.lit("©"))
+    return F.replace(F.regexp_replace(words, r"[^\p{L}\p{N}©\n]+", " "), F.lit("\n"), F.lit(" \n "))
 
 
-def canonical_lines(text: Column) -> Column:
-    """The lines of a text in the form in which equal licences are equal, without copyright lines."""
-    words = F.replace(F.lower(text), F.lit("(c)"), F.lit("©"))
-    words = F.replace(F.regexp_replace(words, r"[^\p{L}\p{N}©\n]+", " "), F.lit("\n"), F.lit(" \n "))
+def _spelled(words: Column) -> Column:
     words = F.concat(F.lit(" "), words, F.lit(" "))
     for other, one in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {other} "), F.lit(f" {one} "))
-    lines = F.transform(F.split(words, "\n"), lambda line: F.trim(line))
-    starts = ("©", "copyright ", "all rights reserved")
-    return F.filter(lines, lambda line: (line != "") & ~(line.startswith(starts[0]) | line.startswith(starts[1]) | line.startswith(starts[2])))
+    return words
 
 
-def whole(lines: Column) -> Column:
-    """Canonical form of a text from that of its lines."""
-    return F.array_join(lines, " ")
+def canonical_text(text: Column) -> Column:
+    """A whole text in the form in which equal licences are equal, however their lines are broken and whoever holds the copyright."""
+    return F.trim(_spelled(F.regexp_replace(F.regexp_replace(_words(text), NOTICES, " "), r"\s+", " ")))
+
+
+def canonical_lines(text: Column) -> Column:
+    """The lines of a text that have words, each in the form in which equal notices are equal."""
+    return F.filter(F.transform(F.split(_spelled(_words(text)), "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def known_digests(spark: SparkSession, known: list[tuple[str, str]]) -> DataFrame:
     """(digest, licence) of known texts; of two licences with one digest the first by name stays."""
     texts = spark.createDataFrame(known, "licence string, text string")
-    return texts.groupBy(F.sha2(whole(canonical_lines(F.col("text"))), 256).alias("digest")).agg(F.min("licence").alias("licence"))
+    return texts.groupBy(F.sha2(canonical_text(F.col("text")), 256).alias("digest")).agg(F.min("licence").alias("licence"))
 
 
 def licences_of(docs: DataFrame, known: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -57,8 +76,8 @@ def licences_of(docs: DataFrame, known: list[tuple[str, str]] | None = None) ->
     """
     digests = known_digests(docs.sparkSession, known_texts() if known is None else known)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    lines = rows.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
-    units = lines.select("doc_id", F.posexplode(F.concat(F.array(whole(F.col("lines"))), "lines")).alias("place", "unit")).where("unit <> ''")
+    units = rows.select("doc_id", F.posexplode(F.concat(F.array(canonical_text(F.col("text"))), canonical_lines(F.col("text")))).alias("place", "unit")) \
+        .where("unit <> ''")
     units = units.select("doc_id", F.sha2("unit", 256).alias("digest"), (F.col("place") == 0).alias("whole"))
     # The known texts are a fixed list, so their digests always fit in a broadcast.
     found = units.join(F.broadcast(digests), "digest").groupBy(F.col("doc_id").alias("found_id")).agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 import zlib
 from itertools import combinations
 
@@ -161,6 +162,28 @@ def test_licences(spark):
                      None: ("Apache-2.0", ["Apache-2.0"])}
 
 
+def _wrapped(text: str, width: int | None) -> str:
+    """The text with its paragraphs wrapped anew, or all on one line."""
+    if width is None:
+        return " ".join(text.split())
+    return "\n\n".join(textwrap.fill(" ".join(p.split()), width) for p in re.split(r"\n\s*\n", text))
+
+
+def _whole_texts(spark, texts: list[str]) -> list[str | None]:
+    found = licences_of(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [r["whole_text"] for r in sorted(found)]
+
+
+@pytest.mark.parametrize("notice", ["Copyright (c) 2020 Some Body and the other authors of this library", "Copyright Some Body"])
+def test_short_licences_however_wrapped(spark, notice):
+    cases = [(name, _wrapped(f"{notice}\n\n{text}" if "License" not in text[:30] else text.replace("\n\n", f"\n\n{notice}\n\n", 1), width))
+             for name, text in FULL_TEXTS for width in (30, 60, 72, 80, 100, None)]
+    assert _whole_texts(spark, [text for _, text in cases]) == [name for name, _ in cases]
+    # A licence without one of its sentences is another text.
+    mit = FULL_TEXTS[0][1]
+    assert _whole_texts(spark, [mit[: mit.index("IN NO EVENT")]]) == [None]
+
+
 def test_benchmark_leaks(spark):
     r = random.Random(3)
     word = lambda: "".join(r.choices("abcdefgh", k=5))
