@@ -1,4 +1,9 @@
-"""Known licences: full texts and the short notices that refer to one, by SPDX identifier."""
+"""Known licences: full texts and the short notices that refer to one, by SPDX identifier.
+
+Long texts lie in `licence_files`, one file for each identifier.
+"""
+
+from importlib.resources import files
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -81,10 +86,23 @@ AFTER_NOTICES = [
     "Gnomovision comes with", "Contributor(s)", "MIT License", "The MIT License", "ISC License", "BSD 2-Clause License", "BSD 3-Clause License",
     "Apache License Version", "GNU General Public License Version", "GNU Lesser General Public License Version", "Mozilla Public License Version",
 ]
+#: What ends the terms of a licence; some copies leave out the advice on its use that follows.
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """(SPDX identifier, text) of the licences in `licence_files`, with and without advice on their use."""
+    found = []
+    for file in sorted(files("lpretain.llm").joinpath("licence_files").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        found.append((name, text))
+        if _END in text:
+            found.append((name, text[: text.index(_END) + len(_END)]))
+    return found
 
 
 def known_texts() -> list[tuple[str, str]]:
     """(SPDX identifier, text) of all known full texts and notices."""
     notices = [(spdx, f"{opening} {article}{name}") for spdx, names in _NAMES.items() for name in [*names, spdx]
                for opening in _OPENINGS for article in ("", "the ")]
-    return FULL_TEXTS + notices
+    return FULL_TEXTS + long_texts() + notices

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from lpretain.llm import packing, simple8b, token_files
 from lpretain.llm.benchmark_leaks import leaked_items
 from lpretain.llm.components import components
-from lpretain.llm.licence_texts import FULL_TEXTS
+from lpretain.llm.licence_texts import FULL_TEXTS, long_texts
 from lpretain.llm.licences import licences_of
 from lpretain.llm.near_copies import Forest, near_copy_groups
 from lpretain.llm.repeated_passages import without_repeated_passages
@@ -184,6 +184,14 @@ def test_short_licences_however_wrapped(spark, notice):
     assert _whole_texts(spark, [mit[: mit.index("IN NO EVENT")]]) == [None]
 
 
+def test_long_licences_however_wrapped(spark):
+    cases = [(name, _wrapped(text, width)) for name, text in long_texts() for width in (50, 72, 100, None)]
+    cases += [("Apache-2.0", text.replace("[yyyy] [name of copyright owner]", "2019 Some Body")) for name, text in long_texts() if name == "Apache-2.0"]
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= {name for name, _ in cases}
+    found = _whole_texts(spark, [text for _, text in cases])
+    assert [(name, i) for i, (name, _) in enumerate(cases) if found[i] != name] == []
+
+
 def test_benchmark_leaks(spark):
     r = random.Random(3)
     word = lambda: "".join(r.choices("abcdefgh", k=5))
