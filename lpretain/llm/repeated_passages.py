@@ -41,7 +41,8 @@ def _pack(parts: np.ndarray, doc: np.ndarray, start: np.ndarray, hashes: np.ndar
     new_part = np.ones(n, bool)
     new_part[1:] = parts[1:] != parts[:-1]
     new_doc = new_part.copy()
-    new_doc[1:] |= doc[1:] != doc[:-1]
+    # Rows that share a doc_id follow each other, and each begins with smaller starts again.
+    new_doc[1:] |= (doc[1:] != doc[:-1]) | (start[1:] < start[:-1])
     gaps = start.copy()
     gaps[1:] -= np.where(new_doc[1:], 0, start[:-1])
     rows, docs = np.flatnonzero(new_part), np.flatnonzero(new_doc)

@@ -18,7 +18,7 @@ from lpretain.llm.components import components
 from lpretain.llm.licence_texts import FULL_TEXTS, long_texts
 from lpretain.llm.licences import licences_of
 from lpretain.llm.near_copies import Forest, near_copy_groups
-from lpretain.llm.repeated_passages import without_repeated_passages
+from lpretain.llm.repeated_passages import _pack, _unpack, without_repeated_passages
 from lpretain.llm.staging import fresh_path
 from lpretain.llm.tokenids import default_tokenizer
 
@@ -153,6 +153,33 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert sum(r["n_removed"] for r in found.values()) > 100
 
 
+def test_packed_runs_of_repeated_rows():
+    for distance in range(1, 600):
+        start = np.concatenate([np.arange(distance + 1), np.arange(5)])
+        doc = np.full(len(start), 7)
+        found = _unpack([_pack(np.zeros(len(start), np.int64), doc, start, start.astype(np.uint64))])
+        assert (found[0] == doc).all() and (found[1] == start).all()
+
+
+def test_repeated_passages_of_long_repeated_rows(spark):
+    word = iter(range(100_000))
+    fill = lambda n: " ".join(f"w{next(word)}" for _ in range(n))
+    shared, rows = fill(60), []
+    for doc in range(1, 9):
+        text = f"{fill(2000 + 37 * doc)} {shared} {fill(1500)}"
+        rows += [(doc, text)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        found = without_repeated_passages(docs).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    texts = dict(rows)
+    assert len(found) == len(rows)
+    assert all(r["text"] == (texts[r["doc_id"]] if r["doc_id"] == 1 else texts[r["doc_id"]].replace(shared + " ", "")) for r in found)
+
+
 def test_licences(spark):
     mit = FULL_TEXTS[0][1].replace("\n\n", "\n\nCopyright (c) 2020 Somebody\n\n", 1).upper()
     rows = [(1, mit), (2, "Some text.\nReleased under the MIT Licence!\nlicensed under CC BY-NC 4.0"), (3, "MIT"), (4, None), (5, ""),
