@@ -2,8 +2,8 @@
 
 A document is its set of distinct three-word shingles.  Documents with equal
 sets are one from the start.  Each tree of the forest orders the signatures of
-the others by hash functions of its own.  Those that share a long enough
-prefix form a region; where a region is crowded it is cut at a longer prefix.
+the others by hash functions of its own.  Those that share a prefix form a
+region; a crowded region is compared block by block in several tasks.
 Members of a region whose signatures agree well enough become one family, and
 inside each family links are confirmed on the full shingle sets.
 """
@@ -27,12 +27,12 @@ _U = np.uint64
 
 
 class Forest(NamedTuple):
-    """Shape of the forest: a pair of similarity 0.85 shares a prefix of `shallow` in one of 12 trees with p > 0.99998."""
+    """Shape of the forest: a pair of similarity 0.85 shares a prefix in one of 12 trees with p > 0.99998."""
 
     trees: int = 12
-    depth: int = 6
-    shallow: int = 3
-    crowded: int = 10_000  # members from which a region is cut at a longer prefix
+    hashes: int = 6  # of each tree; all of them together make the signature
+    prefix: int = 3
+    crowded: int = 10_000  # members from which a region is compared block by block
     #: Standard deviations that the agreement of linked signatures may fall short.
     slack: float = 4.5
     #: Shingle sets confirmed in one task at once; larger families are compared block by block.
@@ -76,7 +76,7 @@ SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, signat
 
 def signatures(docs: DataFrame, forest: Forest, width: int) -> DataFrame:
     """One row per document: the size of its shingle set, two digests of the set and its MinHash signature."""
-    n = forest.trees * forest.depth
+    n = forest.trees * forest.hashes
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,9 +101,7 @@ def signatures(docs: DataFrame, forest: Forest, width: int) -> DataFrame:
 
 
 def _forest_rows(signed: DataFrame, forest: Forest) -> DataFrame:
-    """Each signature once per tree: a region key for every prefix length and the last byte of all hashes."""
-    depths = list(range(forest.shallow, forest.depth + 1))
-    names = ["doc_id", *(f"prefix_{d}" for d in depths), "sketch"]
+    """Each signature once per tree: the region of its prefix and the last byte of all hashes."""
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,35 +110,31 @@ def _forest_rows(signed: DataFrame, forest: Forest) -> DataFrame:
             rows = np.frombuffer(b"".join(arrow_column(batch, "signature").to_pylist()), "<u4").reshape(batch.num_rows, -1)
             sketch = pa.array([r.tobytes() for r in (rows & 255).astype(np.uint8)], pa.binary())
             for tree in range(forest.trees):
-                own = rows[:, tree * forest.depth : (tree + 1) * forest.depth].astype(_U)
-                key, keys = np.full(len(rows), tree + 1, _U), []
-                for d in range(forest.depth):
-                    key = mix(key * _U(31) + own[:, d])
-                    if d + 1 >= forest.shallow:
-                        keys.append(pa.array(key.view(np.int64)))
-                yield pa.record_batch([arrow_column(batch, "doc_id"), *keys, sketch], names)
+                key = np.full(len(rows), tree + 1, _U)
+                for d in range(forest.prefix):
+                    key = mix(key * _U(31) + rows[:, tree * forest.hashes + d].astype(_U))
+                yield pa.record_batch([pa.array(key.view(np.int64)), arrow_column(batch, "doc_id"), sketch], ["region", "doc_id", "sketch"])
 
-    return signed.select("doc_id", "signature").mapInArrow(
-        plant, "doc_id long, " + ", ".join(f"{n} long" for n in names[1:-1]) + ", sketch binary")
+    return signed.select("doc_id", "signature").mapInArrow(plant, "region long, doc_id long, sketch binary")
 
 
 def _regions(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Give each row its region: the shortest prefix that fewer than `crowded` signatures of its tree share."""
-    region = F.col(f"prefix_{forest.shallow}")
-    for depth in range(forest.shallow, forest.depth):
-        crowds = rows.select(region.alias("region")).groupBy("region").count() \
-            .where(F.col("count") > forest.crowded).select(F.col("region").alias("crowd"))
-        if crowds.isEmpty():
-            break
-        rows = rows.withColumn("region", region).join(crowds, F.col("region") == F.col("crowd"), "left")
-        rows = staged(rows.withColumn("region", F.when(F.col("crowd").isNull(), F.col("region")).otherwise(F.col(f"prefix_{depth + 1}"))).drop("crowd"), "regions")
-        region = F.col("region")
-    return rows.select(region.alias("region"), "doc_id", "sketch")
+    """Deal crowded regions out in blocks, so that every two members still meet in some region."""
+    crowds = rows.groupBy("region").count().where(F.col("count") > forest.crowded) \
+        .select("region", F.ceil(F.col("count") / forest.crowded).alias("blocks"))
+    crowds = staged(crowds, "crowds")
+    if crowds.isEmpty():
+        return rows
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    others = F.array_except(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array("own"))
+    dealt = rows.join(crowds, "region").withColumn("own", own).withColumn("other", F.explode(others)) \
+        .select(F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("region"), "doc_id", "sketch")
+    return rows.join(crowds, "region", "left_anti").union(dealt)
 
 
 def _likely_links(regions: DataFrame, forest: Forest, similarity: float) -> DataFrame:
     """Link members of a region whose sketches agree about as often as linked sets would."""
-    n = forest.trees * forest.depth
+    n = forest.trees * forest.hashes
     least = n * (similarity - forest.slack * (similarity * (1 - similarity) / n) ** 0.5)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

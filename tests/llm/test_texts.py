@@ -17,7 +17,7 @@ from lpretain.llm.benchmark_leaks import leaked_items
 from lpretain.llm.components import components
 from lpretain.llm.licence_texts import FULL_TEXTS, long_texts
 from lpretain.llm.licences import licences_of
-from lpretain.llm.near_copies import Forest, near_copy_groups
+from lpretain.llm.near_copies import Forest, _forest_rows, _regions, near_copy_groups
 from lpretain.llm.repeated_passages import _pack, _unpack, without_repeated_passages
 from lpretain.llm.staging import fresh_path
 from lpretain.llm.tokenids import default_tokenizer
@@ -132,6 +132,17 @@ def test_near_copies_equal_brute_force(docs, texts, forest):
         {d: (len(s), group[d], group[d] == d) for d, s in sets.items()}
 
 
+def test_all_members_of_a_crowded_region_meet(spark):
+    # Signatures of one tree: all agree in the first three hashes and in no other.
+    signed = [(i, np.array([1, 2, 3, 10 + i, 60 + i, 110 + i], "<u4").tobytes()) for i in range(40)]
+    forest = Forest(trees=1, crowded=10)
+    regions: dict[int, set] = {}
+    for r in _regions(_forest_rows(spark.createDataFrame(signed, "doc_id long, signature binary"), forest), forest).collect():
+        regions.setdefault(r["region"], set()).add(r["doc_id"])
+    assert {pair for own in regions.values() for pair in combinations(sorted(own), 2)} == {*combinations(range(40), 2)}
+    assert max(map(len, regions.values())) < 40
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).selectExpr("id + 1 as a", "id as b").union(spark.sql("select 500L, 400L")).union(spark.sql("select null, 3L"))
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(201)} | {(500, 400), (400, 400)}
