@@ -5,10 +5,12 @@ query, and all items that score at least a given share of what they would
 score against themselves are found.  Items lie in blocks, and each term knows
 its greatest score in each block.  As in block-max WAND, a block is only
 opened for a passage whose terms could reach the threshold there.  What is
-found must then share enough words with both the question and the answer.
+found must then reach the threshold, and share enough words with both the
+question and the answer, within a span twice as long as the item.
 
 Passages are two cells of words long and start at every cell, where a cell is
-as long as the longest item, so each item lies wholly in some passage.
+twice as long as the longest item, so each such span lies wholly in some
+passage.  Items of very different lengths lie in different indexes.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ _WORD[[b for b in range(256) if chr(b).isascii() and chr(b).isalnum() or b >= 12
 #: Items in one index; a larger benchmark is searched index by index, so what tasks hold stays bounded.
 MAX_ITEMS = 2048
 BLOCK = 16
+#: How many times as long as its shortest item the longest item of an index may be.
+LENGTHS = 8
+#: Words of the span in which an item is looked for, for each word of the item.
+SPAN = 2
 
 
 def terms_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -53,6 +59,7 @@ class Index(NamedTuple):
     scores: np.ndarray
     in_question: np.ndarray
     in_answer: np.ndarray
+    spans: np.ndarray  # words within which each item must be found
     cell: int
 
 
@@ -65,12 +72,11 @@ def build_index(items: np.ndarray, questions: pa.Array, answers: pa.Array, frequ
         parts.append([x for hashes, bounds in found for x in np.split(hashes, bounds[1:-1])])
     terms = np.unique(np.concatenate([x for p in parts for x in p] or [np.empty(0, _U)]))
     idf = np.array([np.log(1 + (total - frequency[t] + 0.5) / (frequency[t] + 0.5)) for t in terms.tolist()])
-    postings, scores, asked, answered, sizes = [], [], [], [], []
+    postings, scores, asked, answered, sizes, spans = [], [], [], [], [], []
     block_best = np.zeros((len(terms), max(-(-len(items) // BLOCK), 1)), np.float32)
-    longest = 1
     for i, (question, answer) in enumerate(zip(*parts)):
         length = len(question) + len(answer)
-        longest = max(longest, length)
+        spans.append(SPAN * max(length, 1))
         own, counts = np.unique(np.concatenate([question, answer]), return_counts=True)
         at = np.searchsorted(terms, own)
         score = idf[at] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * length / average))
@@ -92,11 +98,11 @@ def build_index(items: np.ndarray, questions: pa.Array, answers: pa.Array, frequ
             table[np.searchsorted(own, postings[i]), i - k] = scores[i]
         blocks.append((own, table))
     return Index(items, terms, leading, block_best, blocks, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), joined[0].astype(np.int64),
-                 joined[1], joined[2].astype(bool), joined[3].astype(bool), longest)
+                 joined[1], joined[2].astype(bool), joined[3].astype(bool), np.array(spans), max(spans, default=1))
 
 
 def search(index: Index, texts: Texts, threshold: float, overlap: float) -> list[tuple[int, int, float, float, float]]:
-    """(text, item, score, question overlap, answer overlap) of every leaked item, by its best passage."""
+    """(text, item, score, question overlap, answer overlap) of every leaked item, by its best span."""
     hashes, bounds = terms_of(texts)
     at = np.flatnonzero(index.filter[(hashes >> _U(44)).astype(np.int64)])
     slot = np.minimum(np.searchsorted(index.terms, hashes[at]), len(index.terms) - 1)
@@ -105,6 +111,7 @@ def search(index: Index, texts: Texts, threshold: float, overlap: float) -> list
     if not len(at):
         return []
     owner = np.searchsorted(bounds, at, "right") - 1
+    words = at, slot
     cells = np.diff(bounds) // index.cell + 1
     first = np.cumsum(cells) - cells
     cell = first[owner] + (at - bounds[owner]) // index.cell
@@ -127,11 +134,41 @@ def search(index: Index, texts: Texts, threshold: float, overlap: float) -> list
         score = float(index.scores[own] @ found)
         shares = [float(found[part[own]].mean()) if part[own].any() else 1.0 for part in (index.in_question, index.in_answer)]
         if score >= threshold and min(shares) >= overlap:
-            pair = int(text_of[passage]), item
-            best[pair] = max(best.get(pair, (0.0, 0.0, 0.0)), (score, *shares))
+            text = int(text_of[passage])
+            start = bounds[text] + (passage - first[text]) * index.cell
+            lo, hi = np.searchsorted(words[0], [start, min(start + 2 * index.cell, bounds[text + 1])])
+            if values := _best_span(index, item, words[0][lo:hi], words[1][lo:hi], threshold, overlap):
+                best[text, item] = max(best.get((text, item), values), values)
     return [(t, int(index.items[i]), *values) for (t, i), values in sorted(best.items())]
 
 
+def _best_span(index: Index, item: int, places: np.ndarray, slots: np.ndarray, threshold: float, overlap: float) -> tuple[float, float, float] | None:
+    """Score and overlaps of the best span that an item is found in, or None; places and slots are a passage's terms."""
+    own = slice(int(index.bounds[item]), int(index.bounds[item + 1]))
+    postings = index.postings[own]
+    term = np.minimum(np.searchsorted(postings, slots), len(postings) - 1)
+    mine = postings[term] == slots
+    places, term = places[mine].tolist(), term[mine].tolist()
+    gains = np.stack([index.scores[own], index.in_question[own], index.in_answer[own]], 1)
+    asked, answered = int(gains[:, 1].sum()), int(gains[:, 2].sum())
+    gains = gains.tolist()
+    held, score, in_question, in_answer, begin, best = [0] * len(postings), 0.0, 0, 0, 0, None
+    for place, t in zip(places, term):
+        while places[begin] <= place - index.spans[item]:
+            gone = term[begin]
+            held[gone] -= 1
+            if not held[gone]:
+                score, in_question, in_answer = score - gains[gone][0], in_question - gains[gone][1], in_answer - gains[gone][2]
+            begin += 1
+        held[t] += 1
+        if held[t] == 1:
+            score, in_question, in_answer = score + gains[t][0], in_question + gains[t][1], in_answer + gains[t][2]
+            shares = in_question / asked if asked else 1.0, in_answer / answered if answered else 1.0
+            if score >= threshold - 1e-9 and min(shares) >= overlap:
+                best = max(best or (0.0, 0.0, 0.0), (round(score, 12), *shares))
+    return best
+
+
 def _within_reach(index: Index, cell: np.ndarray, slot: np.ndarray, reach: np.ndarray, more: np.ndarray,
                   threshold: float) -> Iterator[tuple[int, int]]:
     """Passages and items whose terms could reach the threshold; only blocks that could are opened."""
@@ -172,8 +209,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.5, over
 
     A pair needs `threshold` of the item's BM25 score against itself and the
     share `overlap` of the distinct words of both question and answer, within
-    one passage.  Returns doc_id, item_id, score, question_overlap and
-    answer_overlap of the best passage.  Null and empty texts and items match
+    a span twice as long as the item.  Returns doc_id, item_id, score,
+    question_overlap and answer_overlap of the best span.  Null and empty texts and items match
     nothing; repeated rows each give their pairs; without documents or items
     the result is empty.
     """
@@ -195,9 +232,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.5, over
         return docs.sparkSession.createDataFrame([], schema)
     terms = parts.mapInArrow(count, "term long, n long").groupBy("term").agg(F.count("*").alias("items"), F.sum("n").alias("n"))
     average = terms.agg(F.sum("n")).first()[0] / n_items if n_items else 1.0
-    shards, found = -(-n_items // MAX_ITEMS), None
-    for shard in range(shards):
-        own = parts.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard)
+    found = None
+    for own in _shards(parts):
         table = own.orderBy("item_id").toArrow()
         used = own.mapInArrow(count, "term long, n long").select("term").distinct()
         counts = terms.join(used, "term").select("term", "items").toArrow()
@@ -210,6 +246,24 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.5, over
     return found
 
 
+def _shards(parts: DataFrame) -> Iterator[DataFrame]:
+    """The items of each index: of similar length, and about MAX_ITEMS at most."""
+    size = F.octet_length("question") + F.octet_length("answer")
+    classes: list[list[int]] = []  # shortest, longest, items
+    # One row per power of the twelfth root of two, so only a few hundred however many items there are.
+    sizes = parts.groupBy(F.floor(12 * F.log2(size)).alias("step")).agg(F.min(size).alias("low"), F.max(size).alias("high"), F.count("*").alias("n")) \
+        .select("low", "high", "n")
+    for low, high, count in sizes.orderBy("low").collect():
+        if classes and high <= LENGTHS * classes[-1][0]:
+            classes[-1][1:] = high, classes[-1][2] + count
+        else:
+            classes.append([low, high, count])
+    for low, high, count in classes:
+        shards = -(-count // MAX_ITEMS)
+        for shard in range(shards):
+            yield parts.where(size.between(low, high) & (F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard))
+
+
 def _searcher(shared, threshold: float, overlap: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

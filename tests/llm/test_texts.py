@@ -245,6 +245,23 @@ def test_benchmark_leaks(spark):
     assert leaked_items(docs, bench.limit(0)).schema == found.schema
 
 
+def test_short_items_beside_a_long_one(spark):
+    r = random.Random(4)
+    word = lambda: "".join(r.choices("abcdefgh", k=5))
+    fill = lambda n: [word() for _ in range(n)]
+    short = [fill(20) for _ in range(30)]
+    items = [(i, " ".join(w[:14]) + ". " + " ".join(w[14:]) + ".") for i, w in enumerate(short)]
+    long = " ".join(fill(3000)) + ". " + " ".join(fill(6)) + "."
+    scattered = fill(4000)
+    for i, w in enumerate(short[0]):
+        scattered[150 * i + 75] = w
+    rows = [(1, " ".join(scattered)), (2, " ".join([*fill(900), items[1][1], *fill(900)])), (3, " ".join([*fill(50), long, *fill(2000)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for bench in (items, [*items, (99, long)]):
+        found = leaked_items(docs, spark.createDataFrame(bench, "item_id long, text string")).collect()
+        assert {(x["doc_id"], x["item_id"]) for x in found} == {(2, 1), *([(3, 99)] if len(bench) > 30 else [])}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_copy_groups(none).count() == 0
