@@ -32,6 +32,8 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 #: An element that starts ends an open one of these kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
+#: Elements that can stand in a head; any other ends an open one, whose end tag is optional.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 _WORDS = re.compile(r"[a-z]+")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
@@ -63,7 +65,13 @@ class _Blocks(HTMLParser):
                 self.blocks.append(Block(text, self.path, self.linked))
             self.parts, self.linked = [], 0
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._leave(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.silent and tag not in IN_HEAD:
+            self.end_head()
         if tag in VOID:
             if tag in ("br", "hr"):
                 self.parts.append(" ")
@@ -109,6 +117,8 @@ class _Blocks(HTMLParser):
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if self.silent and not data.isspace():
+            self.end_head()
         if not self.silent:
             self.parts.append(data)
             if self.links:

@@ -96,6 +96,12 @@ def test_main_text_of_unseen_pages(spark):
     assert [found[i]["text"] for i in (100, 101, 102)] == ["", "", ""]
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<img src=x>", "<b>", ""])
+def test_blocks_after_an_open_head(start):
+    blocks = page_text.leaf_blocks(f"<html><head><meta charset=utf-8><title>t</title>\n<style>s</style>\n{start}a<div>b</div></html>")
+    assert [b.text for b in blocks] == ["a", "b"]
+
+
 def test_blocks_of_broken_markup():
     blocks = page_text.leaf_blocks("<div>a<b>b</b>  c<br>d<p>e<p><i>f</div>g&amp;<style>x</style><!-- y -->")
     assert [b.text for b in blocks] == ["ab c d", "e", "f", "g&"]
