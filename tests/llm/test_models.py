@@ -76,6 +76,13 @@ def test_nearest_vectors(spark):
     assert not set(found.query_id) & {5000, 5050, 5100, 5150}
 
 
+def test_few_vectors_are_all_compared(spark):
+    r = np.random.default_rng(6)
+    rows = [(100 * n + i, r.normal(size=n).tolist()) for n in (16, 64) for i in range(5)]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "true").toPandas()
+    assert {(q, v) for q, v in zip(found.query_id, found.vec_id)} == {(a, b) for a, _ in rows for b, _ in rows if a != b and a // 100 == b // 100}
+
+
 def _page(r: random.Random) -> tuple[str, str]:
     words = lambda n: " ".join("".join(r.choices("abcdefg", k=4)) for _ in range(n))
     parts = [words(r.randint(5, 40)) + "." for _ in range(r.randint(1, 6))]
