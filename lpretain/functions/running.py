@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 SUM = "sum"
 PRODUCT = "product"
 COUNT = "count"
+MAX = "max"
 
 
 def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -37,8 +38,9 @@ def running_totals(
 ) -> DataFrame:
     """Add running totals to ``df``.
 
-    ``totals`` lists ``(name, value, kind)`` with kind ``sum``, ``product``
-    or ``count`` (a 1-based row number).  Each total covers the rows of the
+    ``totals`` lists ``(name, value, kind)`` with kind ``sum``, ``product``,
+    ``max`` or ``count`` (a 1-based row number).  The ``max`` of a struct that
+    begins with ``order`` is the latest row that has one, NULL before the first.  Each total covers the rows of the
     same ``keys`` up to and including the current row in ``order`` (from
     the end when ``descending``).  ``bucket`` must be non-decreasing in
     ``order`` and ``order`` must identify a row within ``keys``.
@@ -55,6 +57,8 @@ def running_totals(
             per_bucket.append(F.sum(f"_v_{name}").alias(f"_b_{name}"))
         elif kind == PRODUCT:
             per_bucket.append(F.product(f"_v_{name}").alias(f"_b_{name}"))
+        elif kind == MAX:
+            per_bucket.append(F.max(f"_v_{name}").alias(f"_b_{name}"))
         else:
             per_bucket.append(F.count(F.lit(1)).alias(f"_b_{name}"))
     bucket_totals = base.groupBy(*keys, "_bucket").agg(*per_bucket)
@@ -65,6 +69,8 @@ def running_totals(
     for name, _value, kind in totals:
         if kind == PRODUCT:
             carry_cols.append(F.coalesce(F.product(f"_b_{name}").over(w_prev), F.lit(1.0)).alias(f"_c_{name}"))
+        elif kind == MAX:
+            carry_cols.append(F.max(f"_b_{name}").over(w_prev).alias(f"_c_{name}"))
         else:
             carry_cols.append(F.coalesce(F.sum(f"_b_{name}").over(w_prev), F.lit(0)).alias(f"_c_{name}"))
     carry = bucket_totals.select(*keys, "_bucket", *carry_cols)
@@ -85,6 +91,8 @@ def running_totals(
             expr = F.col(f"_c_{name}") + F.sum(f"_v_{name}").over(w_in)
         elif kind == PRODUCT:
             expr = F.col(f"_c_{name}") * F.product(f"_v_{name}").over(w_in)
+        elif kind == MAX:
+            expr = F.greatest(f"_c_{name}", F.max(f"_v_{name}").over(w_in))
         else:
             expr = F.col(f"_c_{name}") + F.row_number().over(w_in)
         out = out.withColumn(name, expr)

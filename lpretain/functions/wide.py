@@ -83,3 +83,11 @@ def negate_text(text: Column) -> Column:
 def is_positive_text(text: Column) -> Column:
     """True for canonical decimal text above zero."""
     return (F.substring(text, 1, 1) != "-") & (text != "0")
+
+
+def sort_key(text: Column) -> Column:
+    """Text that sorts as canonical decimal text of any sign does by value, for up to 999 digits."""
+    digits = F.ltrim(text, F.lit("-"))
+    turned = F.translate(digits, "0123456789", "9876543210")
+    return F.when(F.substring(text, 1, 1) == "-", F.concat(F.lit("-"), F.lpad((999 - F.length(digits)).cast("string"), 3, "0"), turned)) \
+        .otherwise(F.concat(F.lit("0"), F.lpad(F.length(digits).cast("string"), 3, "0"), digits))

@@ -108,3 +108,9 @@ COLLECT_COLUMNS = f"""{_BASE},
 # decode_collect: every Collect log with a header, decoded.
 COLLECT_EVENTS_SQL = f"""WITH {LOG_CTES}
 SELECT {COLLECT_COLUMNS} FROM timed WHERE topic0 IN ({_signature_list('Collect')})"""
+
+# decode_declared_event, for its default: every Flash log with a header, decoded.
+_FLASH_AMOUNTS = ", ".join(f"{uint_text(word('data', i))} AS {name}" for i, name in enumerate(["amount0", "amount1", "paid0", "paid1"]))
+FLASH_EVENTS_SQL = f"""WITH {LOG_CTES}
+SELECT {_BASE}, {address(digits('topic1'))} AS sender, {address(digits('topic2'))} AS recipient, {_FLASH_AMOUNTS}
+FROM timed WHERE topic0 IN ({_signature_list('Flash')})"""

@@ -20,6 +20,9 @@ from lpretain.operators.positions import COHORTS, POOL
 from lpretain.operators.survival import DAY
 from lpretain.sources.tables import checkpointed
 
+#: Greatest change of a coefficient in one step; far from the maximum the curvature says little about the way left.
+LONGEST_STEP = 3.0
+
 SCHEMA = """lp_cohort string, n_lps bigint, n_exited bigint, coefficient double, hazard_ratio double,
             std_error double, lower double, upper double"""
 
@@ -58,7 +61,9 @@ def _has_maximum(risk: DataFrame, present: list[int]) -> bool:
 
 def _derivatives(risk: DataFrame, b: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """Log-likelihood, its gradient and its negative second derivatives at coefficients b."""
-    weight = [F.col("n0").cast("double"), *[F.col(f"n{k}") * F.lit(math.exp(b[k - 1])) for k in (1, 2)]]
+    # Shares stay the same when all weights are scaled, and the greatest factor is then 1.
+    shift = max(0.0, *b.tolist())
+    weight = [F.col(f"n{k}") * F.lit(math.exp(c - shift)) for k, c in enumerate([0.0, *b.tolist()])]
     total = weight[0] + weight[1] + weight[2]
     exits = (F.col("d0") + F.col("d1") + F.col("d2")).cast("double")
     p, q = weight[1] / total, weight[2] / total
@@ -67,7 +72,7 @@ def _derivatives(risk: DataFrame, b: np.ndarray) -> tuple[float, np.ndarray, np.
         return F.coalesce(F.sum(c), F.lit(0.0))
 
     value, g1, g2, h11, h12, h22 = risk.agg(
-        summed(F.col("d1") * F.lit(float(b[0])) + F.col("d2") * F.lit(float(b[1])) - exits * F.log(total)),
+        summed(F.col("d1") * F.lit(float(b[0])) + F.col("d2") * F.lit(float(b[1])) - exits * (F.log(total) + F.lit(shift))),
         summed(F.col("d1") - exits * p), summed(F.col("d2") - exits * q),
         summed(exits * p * (1 - p)), summed(-exits * p * q), summed(exits * q * (1 - q))).first()
     return value, np.array([g1, g2]), np.array([[h11, h12], [h12, h22]])
@@ -91,6 +96,7 @@ def cohort_hazard_ratio(lps: DataFrame, steps: int = 50, tolerance: float = 1e-1
         for _ in range(steps):
             step = np.zeros(2)
             step[use] = np.linalg.solve(curvature[np.ix_(use, use)], gradient[use])
+            step *= min(1.0, LONGEST_STEP / max(np.abs(step).max(), 1e-300))
             ahead = _derivatives(risk, b + step)
             while ahead[0] < value - 1e-9 * abs(value):  # too far: the likelihood fell
                 step /= 2

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from lpretain.functions.sqltext import read_long
-from lpretain.operators.decode_sql import BURN_COLUMNS, COLLECT_COLUMNS, LOG_CTES, _signature_list
+from lpretain.operators.decode_sql import BURN_COLUMNS, COLLECT_COLUMNS, EVENT_NAMES_SQL, LOG_CTES, _signature_list
 from lpretain.operators.positions_sql import MART_CTES
 
 # pool_activity_daily: events and distinct minting or burning owners per pool and UTC day.
@@ -75,3 +75,10 @@ SELECT s.campaign_id, s.opportunity_id, r.chain_name, r.pool_address,
 FROM spans s LEFT JOIN rewarded r ON r.opportunity_id = s.opportunity_id
 LEFT JOIN lp_mart p ON p.chain_name = r.chain_name AND p.pool_address = r.pool_address
 GROUP BY s.campaign_id, s.opportunity_id, r.chain_name, r.pool_address, s.starts, s.ends"""
+
+# event_count_totals: logs at each of the eight levels of detail.
+_LEVELS = [(chain, pool, event) for chain in (0, 1) for pool in (0, 1) for event in (0, 1)]
+EVENT_TOTALS_SQL = f"WITH named AS ({EVENT_NAMES_SQL})\n" + "\nUNION ALL\n".join(
+    f"""SELECT {'NULL' if chain else 'chain_name'} AS chain_name, {'NULL' if pool else 'pool_address'} AS pool_address,
+  {'NULL' if event else 'event_name'} AS event_name, {chain} = 1 AS all_chains, {pool} = 1 AS all_pools, {event} = 1 AS all_events, count(*) AS n_logs
+FROM named GROUP BY ALL HAVING count(*) > 0""" for chain, pool, event in _LEVELS)

@@ -10,11 +10,11 @@ spreads over many tasks.  Balances are exact: wide amounts are summed as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lpretain.functions.running import COUNT, SUM, running_totals
-from lpretain.functions.wide import limbs_positive, limbs_to_text, to_limbs
+from lpretain.functions.wide import is_positive_text, limbs_positive, limbs_to_text, sort_key, to_limbs
 
 POSITION = ["chain_name", "pool_address", "position_key"]
 LP = ["chain_name", "pool_address", "owner"]
@@ -80,6 +80,22 @@ def latest_position_state(events: DataFrame) -> DataFrame:
     )
 
 
+def largest_positions(states: DataFrame, k: int = 10) -> DataFrame:
+    """The k largest open positions of each pool, and their share of all its open liquidity.
+
+    ``states`` is one row per position with its final balance; it is read twice.
+    Each task first keeps its own k largest of a pool, so no task sorts a whole pool.
+    """
+    still_open = states.where(is_positive_text(F.col("cumulative_liquidity")))
+    sums = [F.sum(limb).alias(f"_s{place}") for place, limb in enumerate(to_limbs(F.col("cumulative_liquidity")))]
+    totals = still_open.groupBy(*POOL).agg(*sums).select(*POOL, limbs_to_text(*[F.col(f"_s{k}") for k in range(3)]).cast("double").alias("_total"))
+    order = Window.partitionBy(*POOL).orderBy(F.desc("_size"), "position_key")
+    ranked = still_open.withColumn("_size", sort_key(F.col("cumulative_liquidity"))).withColumn("size_rank", F.row_number().over(order))
+    return ranked.where(F.col("size_rank") <= k).join(totals, POOL).select(
+        *POOL, "size_rank", "position_key", "owner", "tick_lower", "tick_upper", "cumulative_liquidity",
+        (F.col("cumulative_liquidity").cast("double") / F.col("_total")).alias("pool_share"))
+
+
 def owner_position_counts(events: DataFrame) -> DataFrame:
     """Positions per owner and pool, and those still holding liquidity."""
     pos = events.groupBy(*LP, "tick_lower", "tick_upper").agg(*_limb_sums(events))
