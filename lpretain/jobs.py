@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lpretain import schemas
-from lpretain.operators import decode, hazard, liquidity_value, pools, positions, quality, retention, staging, survival
+from lpretain.operators import (
+    declared_events, decode, hazard, liquidity_value, lp_activity, pools, positions, quality, retention, rewards, staging, survival, trading,
+)
 from lpretain.pipeline import Pipeline
 from lpretain.plans import decode as decode_plan
 from lpretain.plans import ingest, marts, state
@@ -23,7 +25,7 @@ from lpretain.sources import markers as markers_mod
 from lpretain.sources.landed import Landed, table_path
 from lpretain.sources.markers import latest_markers
 from lpretain.sources.tables import Store, checkpointed, write_text_table
-from lpretain.streaming import campaign_stream, decode_stream
+from lpretain.streaming import campaign_stream, candles, decode_stream
 
 
 # Sources and bronze ------------------------------------------------------
@@ -73,6 +75,15 @@ def decode_collect(spark: SparkSession, folder: str) -> DataFrame:
     return Pipeline(spark, folder).decoded("Collect")
 
 
+def decode_declared_event(spark: SparkSession, folder: str, declaration: str = declared_events.FLASH) -> DataFrame:
+    """Decode the logs of any event from its declaration, such as ``Flash(address indexed sender, uint256 amount0)``."""
+    return declared_events.decode_declared_event(Pipeline(spark, folder).timed, declaration)
+
+
+def event_count_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return pools.event_count_totals(event_classify(spark, folder))
+
+
 def log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Set unusable logs aside in a table of their own and decode the others."""
     landed = Landed(spark, folder)
@@ -280,6 +291,35 @@ def campaign_effect(spark: SparkSession, folder: str) -> DataFrame:
     return pools.campaign_effect(p.campaigns, p.landed.opportunity_payloads, p.lp_positions)
 
 
+def lp_event_value(spark: SparkSession, folder: str) -> DataFrame:
+    return trading.lp_event_value(Pipeline(spark, folder).timed)
+
+
+def swap_volume_24h(spark: SparkSession, folder: str) -> DataFrame:
+    return trading.swap_volume(Pipeline(spark, folder).timed)
+
+
+def largest_positions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return positions.largest_positions(checkpointed(latest_position_state(spark, folder)), k)
+
+
+def lp_reward_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    p = Pipeline(spark, folder)
+    rewarded = pools.rewarded_pools(p.campaigns, p.landed.opportunity_payloads)
+    return rewards.lp_reward_exposure(p.lp_positions, rewarded)
+
+
+def lp_activity_bursts(spark: SparkSession, folder: str, gap: int = lp_activity.DAY) -> DataFrame:
+    """Bursts of each LP's activity; ``gap`` is the longest pause within one, in seconds."""
+    return lp_activity.activity_bursts(Pipeline(spark, folder).lp_events, gap)
+
+
+def rolling_active_lps(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one sketch per pool and day, and count the last 7 and 30 days from those."""
+    stored = Store.fresh(spark, "active-lps").replace("lps/daily", lp_activity.daily_lp_sketches(Pipeline(spark, folder).timed))
+    return lp_activity.rolling_active_lps(stored)
+
+
 # Quality -----------------------------------------------------------------
 
 def quality_models(p: Pipeline) -> dict[str, DataFrame]:
@@ -506,6 +546,26 @@ def stream_ingest_decode(spark: SparkSession, folder: str) -> DataFrame:
     return decode_stream.stream_event_rows(store)
 
 
+def stream_price_candles(spark: SparkSession, folder: str, lateness: int = candles.HOUR) -> DataFrame:
+    """Keep hourly prices up to date over the landed log file(s) as a stream.
+
+    A swap counts as late when the stream had already passed its hour by more than ``lateness`` seconds.
+    """
+    store = Store.fresh(spark, "candles")
+    decode_stream.run_decode_stream(
+        spark, table_path(folder, "chain_logs") + "*", Pipeline(spark, folder).headers, store, store.path("_checkpoint"),
+        base_path=folder, then=lambda own, batch_id: candles.update_candles(own, batch_id, lateness))
+    return candles.read_candles(store)
+
+
+def stream_activity_bursts(spark: SparkSession, folder: str, gap: int = lp_activity.DAY) -> DataFrame:
+    """As ``lp_activity_bursts``, from event tables that a stream fills."""
+    store = Store.fresh(spark, "burst-stream")
+    decode_stream.run_decode_stream(
+        spark, table_path(folder, "chain_logs") + "*", Pipeline(spark, folder).headers, store, store.path("_checkpoint"), base_path=folder)
+    return lp_activity.activity_bursts(decode_stream.stream_lp_events(store), gap)
+
+
 def decode_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the decode stream during a batch's writes, restart from the checkpoint."""
     p = Pipeline(spark, folder)

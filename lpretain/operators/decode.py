@@ -47,6 +47,8 @@ TIMED_LOG_COLUMNS = [
     "block_number", "transaction_hash", "transaction_index", "log_index", "timestamp",
     "chain_name", "pool_address", "topic0", "topic1", "topic2", "topic3", "data",
 ]
+# What the copies of one timed log may differ in.
+TIMED_LOG_FIELDS = ["transaction_hash", "transaction_index", "timestamp", "pool_address", "topic0", "topic1", "topic2", "topic3", "data"]
 
 
 def event_name(topic0: Column | str) -> Column:
@@ -92,9 +94,7 @@ def timed_logs(bronze: DataFrame, headers: DataFrame, floors: DataFrame | None =
     joined = logs.join(
         h, (logs["chain_name"] == h["_hc"]) & (logs["block_number"] == h["_hn"]), "inner"
     ).drop("_hc", "_hn")
-    keep = ["transaction_hash", "transaction_index", "timestamp", "pool_address",
-            "topic0", "topic1", "topic2", "topic3", "data"]
-    return collapse_copies(joined, keep=keep).select(*TIMED_LOG_COLUMNS)
+    return collapse_copies(joined, keep=TIMED_LOG_FIELDS).select(*TIMED_LOG_COLUMNS)
 
 
 def log_block_join(bronze: DataFrame, headers: DataFrame, floors: DataFrame | None) -> DataFrame:

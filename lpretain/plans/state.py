@@ -114,3 +114,14 @@ def overlapping_ids(existing: DataFrame, batch: DataFrame, keys: list[str] | Non
     floors = batch.groupBy("chain_name").agg(F.min(block).alias("_lo"))
     return existing.select(*keys).join(floors, "chain_name", "inner") \
         .where(F.col(block) >= F.col("_lo")).select(*keys)
+
+
+def standing(rows: DataFrame, replaced: DataFrame, version: str) -> DataFrame:
+    """The rows of logs that no greater version has replaced.
+
+    ``rows`` and ``replaced`` both have a log's identity and a version.  What is
+    replaced is normally little, so the rows themselves are not shuffled.
+    """
+    r, old = rows.alias("r"), replaced.select("chain_name", "block_number", "log_index", version).alias("old")
+    same = [F.col(f"r.{c}") == F.col(f"old.{c}") for c in ("chain_name", "block_number", "log_index")]
+    return r.join(old, [*same, F.col(f"old.{version}") > F.col(f"r.{version}")], "left_anti")

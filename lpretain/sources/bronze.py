@@ -9,7 +9,7 @@ logs to headers can never double a log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lpretain.functions.numbers import absent_to_null, read_long
@@ -31,6 +31,12 @@ def normalize_logs(raw: DataFrame) -> DataFrame:
     )
 
 
+def copy_order(keep: list[str]) -> list[Column]:
+    """Which copy of a log comes first: the greatest transaction index, then fields that are present."""
+    others = [F.col(c).asc_nulls_last() for c in keep if c != "transaction_index"]
+    return ([F.col("transaction_index").desc_nulls_last()] if "transaction_index" in keep else []) + others
+
+
 def collapse_copies(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per log identity (chain, block, log index).
 
@@ -46,12 +52,8 @@ def collapse_copies(bronze: DataFrame, keep: list[str] | None = None) -> DataFra
         "transaction_hash", "transaction_index", "address", "topic0", "topic1",
         "topic2", "topic3", "data", "pool_address",
     ]
-    others = [c for c in keep if c != "transaction_index"]
     present = bronze.where(F.col("block_number").isNotNull() & F.col("log_index").isNotNull())
-    order = [F.col(c).asc_nulls_last() for c in others]
-    if "transaction_index" in keep:
-        order = [F.col("transaction_index").desc_nulls_last()] + order
-    w = Window.partitionBy(*LOG_ID).orderBy(*order)
+    w = Window.partitionBy(*LOG_ID).orderBy(*copy_order(keep))
     ranked = present.select(*LOG_ID, *keep).withColumn("_copy", F.row_number().over(w))
     return ranked.where(F.col("_copy") == 1).select(*LOG_ID, *keep)
 

@@ -2,11 +2,13 @@
 
 Each micro-batch is typed, joined to the block headers of its own block
 range (a one-row-per-chain range table is broadcast to prune the header
-scan), reduced to one row per log, and decoded.  Every batch keeps its copy
-of a log, and readers of the event tables choose among the copies as one
-batch would, so the result does not depend on how the input is split or in
-which order files arrive.  Decode markers advance after each batch's rows and
-never move back.
+scan) and reduced to one row per log.  Its logs are then held against the
+undecoded copies that earlier batches brought.  Only logs that are new, or
+better copies of known ones, are stored and decoded; a better copy replaces
+what was decoded from the one before, whatever event that was.  The event
+tables therefore don't depend on how the input is split or in which order
+files arrive.  Decode markers advance after each batch's rows and never move
+back.
 """
 
 from __future__ import annotations
@@ -15,17 +17,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from lpretain import schemas
 from lpretain.operators import decode
+from lpretain.operators.staging import lp_events
 from lpretain.plans import state
 from lpretain.schemas import BASE_EVENT_COLUMNS
-from lpretain.sources.bronze import LOG_ID, normalize_logs
+from lpretain.sources.bronze import LOG_ID, copy_order, normalize_logs
 from lpretain.sources.markers import latest_markers, upsert_markers
 from lpretain.sources.tables import Store
 
 BATCH = "batch_id"
+LOGS = "stream/logs"
+_NUMBERS = ("block_number", "transaction_index", "log_index", "timestamp")
+LOGS_SCHEMA = StructType([*[StructField(c, LongType() if c in _NUMBERS else StringType()) for c in decode.TIMED_LOG_COLUMNS],
+                          StructField("again", BooleanType()), StructField(BATCH, LongType())])
 
 
 class StopRequested(RuntimeError):
@@ -42,27 +49,44 @@ def _event_path(store: Store, name: str) -> str:
     return store.path(f"stream/{state.EVENT_TABLES[name]}")
 
 
+def read_logs(store: Store) -> DataFrame:
+    """Undecoded logs as each batch stored them; ``again`` marks better copies of a log from an earlier batch."""
+    return store.read_or_empty(LOGS, LOGS_SCHEMA)
+
+
 def read_stream_events(store: Store, name: str) -> DataFrame:
-    """One row per log of an event table: of its copies from several batches, the one that a single batch would keep."""
+    """One row per log of an event table."""
     schema = state.EVENT_SCHEMAS[name]
-    with_batch = StructType(list(schema.fields) + [StructField(BATCH, LongType(), True)])
-    df = store.read_or_empty(f"stream/{state.EVENT_TABLES[name]}", with_batch)
-    rest = [c for c in schema.names if c not in (*LOG_ID, "transaction_index")]
-    best = Window.partitionBy(*LOG_ID).orderBy(
-        F.col("transaction_index").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in rest], BATCH)
-    return df.withColumn("_copy", F.row_number().over(best)).where("_copy = 1").drop("_copy")
+    rows = store.read_or_empty(f"stream/{state.EVENT_TABLES[name]}", StructType([*schema.fields, StructField(BATCH, LongType())]))
+    return state.standing(rows, read_logs(store).where("again"), BATCH)
+
+
+def _store_logs(store: Store, timed: DataFrame, batch_id: int) -> DataFrame:
+    """Store the logs of a batch that are new or better copies than those of earlier batches, and return them."""
+    arrived = timed.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    floors = timed.groupBy("chain_name").agg(F.min("block_number").alias("_low"))
+    earlier = read_logs(store).where(F.col(BATCH) < batch_id).join(floors, "chain_name").where(F.col("block_number") >= F.col("_low"))
+    copies = Window.partitionBy(*LOG_ID)
+    best = F.row_number().over(copies.orderBy(*copy_order(decode.TIMED_LOG_FIELDS), BATCH))
+    ranked = arrived.unionByName(earlier.select(*arrived.columns)) \
+        .select("*", best.alias("_best"), (F.min(BATCH).over(copies) < batch_id).alias("again"))
+    fresh = ranked.where((F.col("_best") == 1) & (F.col(BATCH) == batch_id)).drop("_best", BATCH)
+    path = f"{store.path(LOGS)}/{BATCH}={batch_id}"
+    fresh.write.mode("overwrite").parquet(path)
+    return store.spark.read.schema(fresh.schema).parquet(path)
 
 
 def decode_batch(store: Store, headers: DataFrame, batch: DataFrame, batch_id: int,
                  stop_hook: Callable[[int, str], None] | None = None) -> None:
     bronze = normalize_logs(batch)
-    timed_path = store.path(f"stream/batches/{BATCH}={batch_id}")
+    arrived_path = store.path(f"stream/batches/{BATCH}={batch_id}")
     timed = decode.timed_logs(bronze, _headers_in_range(headers, bronze))
-    timed.write.mode("overwrite").parquet(timed_path)
-    timed = store.spark.read.parquet(timed_path)
+    timed.write.mode("overwrite").parquet(arrived_path)
+    timed = store.spark.read.schema(timed.schema).parquet(arrived_path)
+    fresh = _store_logs(store, timed, batch_id)
     for name in state.EVENT_TABLES:
         schema = state.EVENT_SCHEMAS[name]
-        rows = decode.DECODERS[name](timed).select(*schema.names)
+        rows = decode.DECODERS[name](fresh).select(*schema.names)
         rows.write.mode("overwrite").parquet(f"{_event_path(store, name)}/{BATCH}={batch_id}")
         if stop_hook is not None:
             stop_hook(batch_id, name)
@@ -76,12 +100,20 @@ def decode_batch(store: Store, headers: DataFrame, batch: DataFrame, batch_id: i
 
 def run_decode_stream(spark: SparkSession, landing: str, headers: DataFrame, store: Store,
                       checkpoint: str, max_files_per_trigger: int | None = None,
-                      stop_hook: Callable[[int, str], None] | None = None, base_path: str | None = None) -> None:
+                      stop_hook: Callable[[int, str], None] | None = None, base_path: str | None = None,
+                      then: Callable[[Store, int], None] | None = None) -> None:
     """Process every landed log file available now, then stop.
 
     ``landing`` is a folder or glob of Parquet log files with the landed
-    text schema; ``headers`` is one typed row per chain and block.
+    text schema; ``headers`` is one typed row per chain and block.  ``then`` is
+    called after each batch's rows are stored, to keep other tables up to date;
+    it may be called again for a batch that was interrupted.
     """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        decode_batch(store, headers, batch, batch_id, stop_hook)
+        if then is not None:
+            then(store, batch_id)
+
     reader = spark.readStream.schema(schemas.CHAIN_LOGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -89,7 +121,7 @@ def run_decode_stream(spark: SparkSession, landing: str, headers: DataFrame, sto
         reader = reader.option("basePath", base_path)
     stream = reader.parquet(landing)
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: decode_batch(store, headers, df, bid, stop_hook))
+        stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -106,3 +138,8 @@ def stream_event_rows(store: Store) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def stream_lp_events(store: Store) -> DataFrame:
+    """Keyed liquidity events from the streamed tables."""
+    return lp_events(read_stream_events(store, "Mint"), read_stream_events(store, "Burn"))
