@@ -46,14 +46,16 @@ def components(links: DataFrame) -> DataFrame:
         .union(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def link_alike(count: int, alike, hubs: int = 8) -> np.ndarray:
+def link_alike(count: int, alike, known: np.ndarray | None = None, hubs: int = 8) -> np.ndarray:
     """Exact components of `count` items where alike(i, others) tells which others are linked with item i.
 
+    `known` labels components found before; a label is the place of one of its items.
+
     Items of the largest component need no comparison of their own, because
     every item outside it is compared with all others.  So a group held
     together by a few hubs takes few comparisons, and no pair is missed.
     """
-    label, done = np.arange(count), np.zeros(count, bool)
+    label, done = np.arange(count) if known is None else known.copy(), np.zeros(count, bool)
     everyone = np.arange(count)
     for turn in range(count):
         sizes = np.bincount(label, minlength=count)

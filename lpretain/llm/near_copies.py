@@ -1,21 +1,30 @@
 """Near-duplicate documents by an LSH forest over MinHash signatures.
 
-A document is its set of distinct three-word shingles.  Documents with equal
-sets are one from the start.  Each tree of the forest orders the signatures of
-the others by hash functions of its own.  Those that share a prefix form a
-region; a crowded region is compared block by block in several tasks.
-Members of a region whose signatures agree well enough become one family, and
-inside each family links are confirmed on the full shingle sets.
+A document is its set of distinct shingles.  Documents with equal sets are one
+from the start.  Each tree of the forest sorts the signatures of the others by
+hash functions of its own, and those that share a prefix form a region.  The
+prefix is short where few signatures share it and grows where many do, so that
+regions stay small; documents that a longer prefix may part get more trees.
+
+In a region, neighbours in sorted order have the longest common prefix and are
+compared first.  What they link is a family already, so few further comparisons
+settle the rest of the region.  Members whose signatures agree well enough
+become one family, and inside each family links are confirmed on the full
+shingle sets.
+
+Groups that stay large are dealt out over many tasks.  Their least member goes to
+every task.  Whoever is linked with it needs no comparison elsewhere, and only the
+others meet the whole group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lpretain.llm.components import components, link_alike
@@ -27,15 +36,17 @@ _U = np.uint64
 
 
 class Forest(NamedTuple):
-    """Shape of the forest: a pair of similarity 0.85 shares a prefix in one of 12 trees with p > 0.99998."""
+    """Shape of the forest: a pair of similarity 0.85 shares a prefix in some tree with p > 0.99998, in short regions and in long ones."""
 
     trees: int = 12
-    hashes: int = 6  # of each tree; all of them together make the signature
-    prefix: int = 3
-    crowded: int = 10_000  # members from which a region is compared block by block
+    hashes: int = 6  # of each tree, and the longest prefix; all of them together make the signature
+    prefix: int = 3  # the shortest
+    more: int = 20  # trees that documents of crowded regions get besides
+    #: Members from which a region's prefix grows.
+    crowded: int = 5_000
     #: Standard deviations that the agreement of linked signatures may fall short.
     slack: float = 4.5
-    #: Shingle sets confirmed in one task at once; larger families are compared block by block.
+    #: Members of a group that one task compares; larger groups are dealt out.
     block: int = 10_000
 
 
@@ -100,8 +111,12 @@ def signatures(docs: DataFrame, forest: Forest, width: int) -> DataFrame:
     return docs.mapInArrow(sign, SIGNATURE_SCHEMA)
 
 
-def _forest_rows(signed: DataFrame, forest: Forest) -> DataFrame:
-    """Each signature once per tree: the region of its prefix and the last byte of all hashes."""
+def _tree_rows(signed: DataFrame, forest: Forest, trees: range) -> DataFrame:
+    """Each signature once per tree: the hashes that order it there, and the last byte of all hashes.
+
+    The first trees have hashes of their own; further ones put all hashes in an order of their own.
+    """
+    n = forest.trees * forest.hashes
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,27 +124,76 @@ def _forest_rows(signed: DataFrame, forest: Forest) -> DataFrame:
                 continue
             rows = np.frombuffer(b"".join(arrow_column(batch, "signature").to_pylist()), "<u4").reshape(batch.num_rows, -1)
             sketch = pa.array([r.tobytes() for r in (rows & 255).astype(np.uint8)], pa.binary())
-            for tree in range(forest.trees):
-                key = np.full(len(rows), tree + 1, _U)
-                for d in range(forest.prefix):
-                    key = mix(key * _U(31) + rows[:, tree * forest.hashes + d].astype(_U))
-                yield pa.record_batch([pa.array(key.view(np.int64)), arrow_column(batch, "doc_id"), sketch], ["region", "doc_id", "sketch"])
-
-    return signed.select("doc_id", "signature").mapInArrow(plant, "region long, doc_id long, sketch binary")
-
-
-def _regions(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Deal crowded regions out in blocks, so that every two members still meet in some region."""
-    crowds = rows.groupBy("region").count().where(F.col("count") > forest.crowded) \
-        .select("region", F.ceil(F.col("count") / forest.crowded).alias("blocks"))
-    crowds = staged(crowds, "crowds")
-    if crowds.isEmpty():
-        return rows
+            for tree in trees:
+                own = np.arange(tree * forest.hashes, (tree + 1) * forest.hashes) if tree < forest.trees else \
+                    np.random.Generator(np.random.PCG64(tree)).permutation(n)[: forest.hashes]
+                order = pa.array([r.tobytes() for r in rows[:, own].astype(">u4")], pa.binary())
+                yield pa.record_batch([pa.array(np.full(len(rows), tree, np.int32)), arrow_column(batch, "doc_id"), order, sketch],
+                                      ["tree", "doc_id", "order", "sketch"])
+
+    return signed.select("doc_id", "signature").mapInArrow(plant, "tree int, doc_id long, order binary, sketch binary")
+
+
+def _regions(signed: DataFrame, forest: Forest) -> DataFrame:
+    """Members of all regions (part, doc_id, order, sketch), each as long as its prefix must be."""
+
+    def at_depth(rows: DataFrame, depth: int) -> DataFrame:
+        return rows.withColumn("part", F.xxhash64("tree", F.expr(f"substring(order, 1, {4 * depth})")))
+
+    def crowds(rows: DataFrame) -> DataFrame:
+        return staged(rows.groupBy("part").count().where(F.col("count") > forest.crowded).select("part"), "crowds")
+
+    rows = at_depth(staged(_tree_rows(signed, forest, range(forest.trees)), "forest"), forest.prefix)
+    crowded = crowds(rows)
+    if crowded.isEmpty():
+        return rows.select("part", "doc_id", "order", "sketch")
+    parted = rows.join(crowded, "part", "left_semi").select("doc_id").distinct()
+    more = _tree_rows(signed.join(parted, "doc_id", "left_semi"), forest, range(forest.trees, forest.trees + forest.more))
+    settled = at_depth(staged(more, "more-trees"), forest.hashes)
+    for depth in range(forest.prefix + 1, forest.hashes + 1):
+        settled = settled.unionByName(rows.join(crowded, "part", "left_anti"))
+        rows = at_depth(rows.join(crowded, "part", "left_semi"), depth)
+        if depth == forest.hashes or (crowded := crowds(rows)).isEmpty():
+            break
+    return settled.unionByName(rows).select("part", "doc_id", "order", "sketch")
+
+
+def _linked(members: DataFrame, size: int, links_within: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) that hold together what is linked in each part of members (part, doc_id, ...).
+
+    `links_within` compares the members of each part in one task and links all
+    of a component with its least member.  A part of more than `size` members is
+    dealt out in blocks, each with the part's least member.  Members that are not
+    linked with it are then compared with all blocks, so no link is lost.
+    """
+    large = staged(members.groupBy("part").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub")).where(F.col("n") > size)
+                   .select("part", "hub", F.ceil(F.col("n") / size).alias("blocks")), "large-groups")
+    if large.isEmpty():
+        return links_within(members)
+    rest = [c for c in members.columns if c not in ("part", "doc_id")]
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    others = F.array_except(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array("own"))
-    dealt = rows.join(crowds, "region").withColumn("own", own).withColumn("other", F.explode(others)) \
-        .select(F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("region"), "doc_id", "sketch")
-    return rows.join(crowds, "region", "left_anti").union(dealt)
+    dealt = members.join(large, "part").withColumn("own", own)
+
+    def blocks(rows: DataFrame, everywhere: Column) -> DataFrame:
+        places = F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("own"))
+        return rows.withColumn("place", F.explode(places)).select(F.xxhash64("part", "place").alias("part"), "doc_id", *rest)
+
+    first = staged(links_within(members.join(large, "part", "left_anti").unionByName(blocks(dealt, F.col("doc_id") == F.col("hub")))), "first-links")
+    by_hub = first.select(F.col("a").alias("doc_id"), F.col("b").alias("hub")).distinct().withColumn("held", F.lit(True))
+    outside = dealt.select("part", "doc_id", "hub").join(by_hub, ["doc_id", "hub"], "left_anti").where("doc_id <> hub")
+    outside = staged(outside.select("part", "doc_id").withColumn("outside", F.lit(True)), "outside")
+    if outside.isEmpty():
+        return first
+    open_parts = dealt.join(outside.select("part").distinct(), "part", "left_semi").join(outside, ["part", "doc_id"], "left")
+    return first.union(links_within(blocks(open_parts, F.coalesce("outside", F.lit(False)))))
+
+
+def _stars(ids: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links of all members of each component with the least of them."""
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, label, ids)
+    tied = np.flatnonzero(least[label] != ids)
+    return ids[tied], least[label[tied]]
 
 
 def _likely_links(regions: DataFrame, forest: Forest, similarity: float) -> DataFrame:
@@ -138,21 +202,22 @@ def _likely_links(regions: DataFrame, forest: Forest, similarity: float) -> Data
     least = n * (similarity - forest.slack * (similarity * (1 - similarity) / n) ** 0.5)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_groups(batches, "region"):
-            a, b = [], []
+        for table, bounds in whole_groups(batches, "part"):
+            found = []
             ids = table["doc_id"].to_numpy()
             sketches = table["sketch"].combine_chunks()
             for i in np.flatnonzero(np.diff(bounds) > 1):
                 lo, hi = int(bounds[i]), int(bounds[i + 1])
                 own = np.frombuffer(b"".join(sketches[lo:hi].to_pylist()), np.uint8).reshape(hi - lo, n)
-                label = link_alike(hi - lo, lambda x, others: (own[others] == own[x]).sum(axis=1) >= least)
-                tied = np.flatnonzero(label != np.arange(hi - lo))
-                a.append(ids[lo + tied])
-                b.append(ids[lo + label[tied]])
-            if a:
-                yield pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+                # Neighbours in sorted order share the longest prefixes; runs of linked ones are families from the start.
+                apart = np.append(True, (own[1:] == own[:-1]).sum(axis=1) < least)
+                runs = np.flatnonzero(apart)[np.cumsum(apart) - 1]
+                label = link_alike(hi - lo, lambda x, others: (own[others] == own[x]).sum(axis=1) >= least, runs)
+                found.append(_stars(ids[lo:hi], label))
+            if found:
+                yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b"])
 
-    return regions.repartition("region").sortWithinPartitions("region").mapInArrow(link, "a long, b long")
+    return regions.repartition("part").sortWithinPartitions("part", "order").mapInArrow(link, "a long, b long")
 
 
 def _confirmed_links(members: DataFrame, width: int, percent: int) -> DataFrame:
@@ -165,14 +230,10 @@ def _confirmed_links(members: DataFrame, width: int, percent: int) -> DataFrame:
             for texts in text_slices(table["text"]):
                 found, cut = shingle_sets(texts, width)
                 sets += np.split(found, cut[1:-1])
-            a, b = [], []
+            found = []
             for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                alike = _overlap_test(sets[lo:hi], percent)
-                label = link_alike(hi - lo, alike)
-                tied = np.flatnonzero(label != np.arange(hi - lo))
-                a.append(ids[lo + tied])
-                b.append(ids[lo + label[tied]])
-            yield pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+                found.append(_stars(ids[lo:hi], link_alike(hi - lo, _overlap_test(sets[lo:hi], percent))))
+            yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b"])
 
     return members.repartition("part").sortWithinPartitions("part").mapInArrow(confirm, "a long, b long")
 
@@ -214,10 +275,11 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, width: int = 3, forest:
     same = ["n_shingles", "set_a", "set_b"]
     linkable = signed.where("n_shingles > 0 and doc_id is not null")
     leaders = staged(linkable.groupBy(*same).agg(F.min("doc_id").alias("leader")), "leaders")
-    firsts = linkable.join(leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
-    rows = staged(_forest_rows(firsts, forest), "forest")
-    families = staged(components(_likely_links(_regions(rows, forest), forest, percent / 100)), "families")
-    linked = _links_in_families(docs, families, width, percent, forest)
+    firsts = linkable.join(leaders.withColumnRenamed("leader", "doc_id"), ["doc_id", *same], "left_semi").dropDuplicates(["doc_id", *same])
+    likely = _linked(_regions(firsts, forest), forest.block, lambda rows: _likely_links(rows, forest, percent / 100))
+    families = staged(components(likely), "families")
+    texts = docs.join(families, F.col("doc_id") == F.col("node")).select(F.col("component").alias("part"), "doc_id", "text")
+    linked = components(_linked(texts, forest.block, lambda rows: _confirmed_links(rows, width, percent)))
     named = linked.select(F.col("node").alias("leader"), "component")
     groups = leaders.join(named, "leader", "left").select(*same, F.coalesce("component", "leader").alias("component"))
     return signed.select("doc_id", *same).join(groups, same, "left").select(
@@ -226,30 +288,6 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, width: int = 3, forest:
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def _links_in_families(docs: DataFrame, families: DataFrame, width: int, percent: int, forest: Forest) -> DataFrame:
-    """(node, component) by confirmed links; each full set travels to the task of its family."""
-    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / forest.block).alias("blocks"))
-    large = blocks.where("blocks > 1")
-    if large.isEmpty():
-        parts = families.select("node", F.col("component").alias("part"))
-        links = _confirmed_links(_with_texts(docs, parts), width, percent)
-        links = staged(links, "confirmed")
-        # Each family was settled by one task, so its links already form stars; name them by their least member.
-        names = links.groupBy("b").agg(F.least(F.min("a"), F.first("b")).alias("component"))
-        return links.join(names, "b").select(F.col("a").alias("node"), "component") \
-            .union(names.select(F.col("b").alias("node"), "component"))
-    # Every pair of blocks of a large family meets in one task.
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    parts = families.join(blocks, "component").withColumn("own", own) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
-        .select("node", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("part"))
-    return components(_confirmed_links(_with_texts(docs, parts), width, percent))
-
-
-def _with_texts(docs: DataFrame, parts: DataFrame) -> DataFrame:
-    return parts.join(docs, parts["node"] == docs["doc_id"]).select("part", "doc_id", "text")
-
-
 def near_copies_of_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Near-copy groups of all `documents`: three-word shingles, similarity 0.85."""
     return near_copy_groups(spark.read.parquet(table_path(folder, "documents")))

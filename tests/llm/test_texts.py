@@ -17,7 +17,7 @@ from lpretain.llm.benchmark_leaks import leaked_items
 from lpretain.llm.components import components
 from lpretain.llm.licence_texts import FULL_TEXTS, long_texts
 from lpretain.llm.licences import licences_of
-from lpretain.llm.near_copies import Forest, _forest_rows, _regions, near_copy_groups
+from lpretain.llm.near_copies import Forest, _regions, near_copy_groups
 from lpretain.llm.repeated_passages import _pack, _unpack, without_repeated_passages
 from lpretain.llm.staging import fresh_path
 from lpretain.llm.tokenids import default_tokenizer
@@ -132,15 +132,33 @@ def test_near_copies_equal_brute_force(docs, texts, forest):
         {d: (len(s), group[d], group[d] == d) for d, s in sets.items()}
 
 
-def test_all_members_of_a_crowded_region_meet(spark):
-    # Signatures of one tree: all agree in the first three hashes and in no other.
-    signed = [(i, np.array([1, 2, 3, 10 + i, 60 + i, 110 + i], "<u4").tobytes()) for i in range(40)]
-    forest = Forest(trees=1, crowded=10)
+def test_prefixes_grow_where_regions_are_crowded(spark):
+    # Signatures of one tree: all agree in the first three hashes, and ten each in the fourth.
+    signed = [(i, np.array([1, 2, 3, i // 10, 60 + i, 110 + i], "<u4").tobytes()) for i in range(40)] + [(99, np.arange(6, dtype="<u4").tobytes())]
+    forest = Forest(trees=1, crowded=10, more=0)
     regions: dict[int, set] = {}
-    for r in _regions(_forest_rows(spark.createDataFrame(signed, "doc_id long, signature binary"), forest), forest).collect():
-        regions.setdefault(r["region"], set()).add(r["doc_id"])
-    assert {pair for own in regions.values() for pair in combinations(sorted(own), 2)} == {*combinations(range(40), 2)}
-    assert max(map(len, regions.values())) < 40
+    for r in _regions(spark.createDataFrame(signed, "doc_id long, signature binary"), forest).collect():
+        regions.setdefault(r["part"], set()).add(r["doc_id"])
+    assert sorted(map(sorted, regions.values())) == [[*range(k, k + 10)] for k in range(0, 40, 10)] + [[99]]
+
+
+def test_copies_that_only_resemble_one_text_stay_together(spark):
+    """Differing copies of one text are each alike to it and not to each other; some resemble only a copy."""
+    r = random.Random(8)
+
+    def changed(words):
+        words = list(words)
+        for k in r.sample(range(0, 300, 4), 7):
+            words[k] = f"x{r.random()}"
+        return words
+
+    first = [f"w{i}" for i in range(300)]
+    copies = [changed(first) for _ in range(500)]
+    further = [changed(copies[k]) for k in range(0, 500, 25)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([*copies, *further, first, [f"y{i}" for i in range(300)]])], "doc_id long, text string")
+    for forest in (Forest(), Forest(crowded=60, block=50)):
+        groups = {r["doc_id"]: r["component_id"] for r in near_copy_groups(docs, forest=forest).collect()}
+        assert {groups[i] for i in range(521)} == {0} and groups[521] == 521
 
 
 def test_components_of_a_long_chain(spark):
