@@ -27,21 +27,33 @@ SPELLINGS = {
 _NEXT = "|".join(sorted({r"\s+".join(re.findall(r"[a-z0-9]+", x.lower())) for x in AFTER_NOTICES}))
 _SIGNED = r"(?:\bcopyright\s+(?=©|\d{4}\b|yyyy\b|year\b)|(?<!\S)©(?=\s+\d{4}\b))"
 _NAMED = r"\bcopyright\s++(?!(?:holders?|owners?|notices?|laws?|licenses?|statements?|lines?|interest|and|or|in|on|to|is|also|like)\b)"
-_PARAGRAPH = r"(?:(?!\n\s*\n).)"  # never past the end of a paragraph
-#: Copyright notices: with a sign or year up to the words that follow one in a licence or the paragraph's end, else only up to such words.
+_PARAGRAPH = r"[^\n]*?(?:\n(?!\s*\n)[^\n]*?)*?"  # as little as possible, and never past the end of a paragraph
+#: Copyright notices, which end at the words that follow one in a licence.  With a sign or year they also end with their paragraph.
+#: Without, they begin a line; elsewhere "copyright" is mostly part of a sentence, and only a short stretch up to such words is a notice.
 NOTICES = (
-    rf"(?s){_SIGNED}{_PARAGRAPH}{{0,400}}?(?=\s+(?:{_NEXT})\b|\s*(?:\n\s*\n|$))"
-    rf"|{_NAMED}{_PARAGRAPH}{{0,80}}?(?=\s+(?:{_NEXT})\b)"
+    rf"(?s){_SIGNED}{_PARAGRAPH}(?=\s+(?:{_NEXT})\b|\s*(?:\n\s*\n|$))"
+    rf"|(?:^|(?<=\n\s{{0,4}})){_NAMED}{_PARAGRAPH}(?=\s+(?:{_NEXT})\b)"
+    rf"|{_NAMED}[^\n]{{0,80}}?(?=\s+(?:{_NEXT})\b)"
     r"|\ball\s+rights\s+reserved\b"
 )
 
 
+#: Numbers, letters and signs that mark the points of a list; another copy may mark them otherwise.
+LIST_MARKS = r"(?<!\S)\(?(?:\d{1,2}|[a-z])[.)](?=\s+\S)"
+
+
 def _words(text: Column) -> Column:
-    """Lower-case words with white space around them; line breaks stay."""
-    words = F.replace(F.lower(text), F.lit("(c)"), F.lit("©"))
+    """Lower-case words with white space around them; line breaks stay, and list marks don't."""
+    words = F.regexp_replace(F.replace(F.lower(text), F.lit("(c)"), F.lit("©")), LIST_MARKS, " ")
     return F.replace(F.regexp_replace(words, r"[^\p{L}\p{N}©\n]+", " "), F.lit("\n"), F.lit(" \n "))
 
 
+def _without_notices(words: Column) -> Column:
+    """Words without copyright notices; the pattern is only tried on texts that hold one of its words."""
+    may_hold = words.contains("copyright") | words.contains("©") | words.contains("reserved")
+    return F.when(may_hold, F.regexp_replace(words, NOTICES, " ")).otherwise(words)
+
+
 def _spelled(words: Column) -> Column:
     words = F.concat(F.lit(" "), words, F.lit(" "))
     for other, one in SPELLINGS.items():
@@ -51,7 +63,7 @@ def _spelled(words: Column) -> Column:
 
 def canonical_text(text: Column) -> Column:
     """A whole text in the form in which equal licences are equal, however their lines are broken and whoever holds the copyright."""
-    return F.trim(_spelled(F.regexp_replace(F.regexp_replace(_words(text), NOTICES, " "), r"\s+", " ")))
+    return F.trim(_spelled(F.regexp_replace(_without_notices(_words(text)), r"\s+", " ")))
 
 
 def canonical_lines(text: Column) -> Column:
@@ -72,7 +84,8 @@ def licences_of(docs: DataFrame, known: list[tuple[str, str]] | None = None) ->
     and licences (sorted distinct identifiers of the entire text and of all
     its lines that are one).  Null, empty and unlicensed texts
     have null and an empty array.  Each row of docs gives a row, and rows that
-    share a doc_id share what is found.  An empty table gives no rows.
+    share a doc_id share what is found.  An empty table gives no rows, and other
+    columns are not read.
     """
     digests = known_digests(docs.sparkSession, known_texts() if known is None else known)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
