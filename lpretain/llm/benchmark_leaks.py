@@ -211,8 +211,9 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.5, over
     share `overlap` of the distinct words of both question and answer, within
     a span twice as long as the item.  Returns doc_id, item_id, score,
     question_overlap and answer_overlap of the best span.  Null and empty texts and items match
-    nothing; repeated rows each give their pairs; without documents or items
-    the result is empty.
+    nothing, nor do items without a letter or digit; repeated rows each give
+    their pairs; without documents or items the result is empty.  Other columns
+    are not read.
     """
     parts = _questions_and_answers(items)
 
@@ -231,7 +232,10 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.5, over
     if not n_items:
         return docs.sparkSession.createDataFrame([], schema)
     terms = parts.mapInArrow(count, "term long, n long").groupBy("term").agg(F.count("*").alias("items"), F.sum("n").alias("n"))
-    average = terms.agg(F.sum("n")).first()[0] / n_items if n_items else 1.0
+    total = terms.agg(F.sum("n")).first()[0]
+    if not total:  # nothing but punctuation
+        return docs.sparkSession.createDataFrame([], schema)
+    average = total / n_items
     found = None
     for own in _shards(parts):
         table = own.orderBy("item_id").toArrow()

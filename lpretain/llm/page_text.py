@@ -38,11 +38,26 @@ _WORDS = re.compile(r"[a-z]+")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
+class Element(NamedTuple):
+    """An open element: its parent and those of its features that no ancestor has."""
+
+    parent: "Element | None"
+    names: tuple[str, ...]
+
+
 class Block(NamedTuple):
     text: str
-    path: tuple[str, ...]  # features of the ancestors
+    inside: Element | None
     linked: int  # characters inside links
 
+    def path(self) -> set[str]:
+        """Features of all ancestors."""
+        names, element = set(), self.inside
+        while element:
+            names.update(element.names)
+            element = element.parent
+        return names
+
 
 class _Blocks(HTMLParser):
     """Collects the leaf blocks of a page."""
@@ -50,8 +65,9 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, tuple[str, ...]]] = []
-        self.path: tuple[str, ...] = ()
+        self.open: list[tuple[str, Element | None]] = []  # tags, and what they stand in
+        self.inside: Element | None = None
+        self.known: set[str] = set()  # features of all open elements
         self.parts: list[str] = []
         self.linked = self.links = self.silent = 0
 
@@ -62,7 +78,7 @@ class _Blocks(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append(Block(text, self.path, self.linked))
+                self.blocks.append(Block(text, self.inside, self.linked))
             self.parts, self.linked = [], 0
 
     def end_head(self) -> None:
@@ -84,14 +100,18 @@ class _Blocks(HTMLParser):
                     at -= 1
                 if at >= 0 and self.open[at][0] in kinds:
                     self._leave(at)
-        before = self.path
+        before = self.inside
         if tag not in INLINE:
-            self.path += (f"tag:{tag}",)
+            names = [f"tag:{tag}"]
             for name, value in attrs:
                 if name in ("class", "id", "role", "itemprop") and value:
-                    self.path += tuple(f"is:{w}" for w in _WORDS.findall(_CAMEL.sub(" ", value).lower()))
+                    names += [f"is:{w}" for w in _WORDS.findall(_CAMEL.sub(" ", value).lower())]
                 elif name == "hidden" or name == "style" and value and "display:none" in value.replace(" ", ""):
-                    self.path += ("is:hidden",)
+                    names.append("is:hidden")
+            fresh = tuple(dict.fromkeys(n for n in names if n not in self.known))
+            if fresh:  # else the element adds nothing to what it stands in
+                self.known.update(fresh)
+                self.inside = Element(before, fresh)
         self.open.append((tag, before))
         self.silent += tag in SILENT
         self.links += tag == "a"
@@ -110,7 +130,9 @@ class _Blocks(HTMLParser):
                 return
 
     def _leave(self, at: int) -> None:
-        self.path = self.open[at][1]
+        while self.inside is not self.open[at][1]:
+            self.known.difference_update(self.inside.names)
+            self.inside = self.inside.parent
         for tag, _ in self.open[at:]:
             self.silent -= tag in SILENT
             self.links -= tag == "a"
@@ -155,15 +177,19 @@ class PageModel(NamedTuple):
     follow: list[list[float]]  # from label to label
 
     def block_scores(self, blocks: list[Block], known: dict[tuple[str, ...], float]) -> list[float]:
-        """How much speaks for main text in each block; `known` remembers the sums of feature sets."""
-        out = []
+        """How much speaks for main text in each block; `known` remembers the sums of blocks' own features."""
+        out, sums = [], {id(None): 0.0}
         for i, block in enumerate(blocks):
-            total = 0.0
-            for names in (block.path, _own_features(block, i, len(blocks))):
-                if (part := known.get(names)) is None:
-                    part = known[names] = sum(self.features.get(f, 0.0) for f in set(names))
-                total += part
-            out.append(total)
+            above, element = [], block.inside
+            while id(element) not in sums:
+                above.append(element)
+                element = element.parent
+            for element in reversed(above):
+                sums[id(element)] = sums[id(element.parent)] + sum(self.features.get(f, 0.0) for f in element.names)
+            names = _own_features(block, i, len(blocks))
+            if (own := known.get(names)) is None:
+                own = known[names] = sum(self.features.get(f, 0.0) for f in set(names))
+            out.append(own + sums[id(block.inside)])
         return out
 
 
@@ -204,7 +230,7 @@ def train(pages: list[tuple[str, str]], steps: int = 120, rate: float = 0.1, dec
     cells, ids = [], []
     for s, (blocks, _) in enumerate(sequences):
         for i, block in enumerate(blocks):
-            for feature in {*block.path, *_own_features(block, i, len(blocks))}:
+            for feature in sorted({*block.path(), *_own_features(block, i, len(blocks))}):
                 cells.append(s * width + i)
                 ids.append(names.setdefault(feature, len(names)))
     cells, ids = np.array(cells, np.int64), np.array(ids, np.int64)
@@ -253,8 +279,10 @@ def main_text(html: str, model: PageModel, known: dict[tuple[str, ...], float] |
 def extract_main_text(pages: DataFrame, model: PageModel) -> DataFrame:
     """page_id, url, text and n_chars (its code points) of every row of pages (page_id, url, html).
 
-    A null or empty page, and one without main text, has an empty text.
-    Repeated rows each get a row; an empty table gives none.
+    A null or empty page, and one without main text, has an empty text.  Pages
+    are read whole, in memory that grows with their length however deeply they
+    are nested.  Repeated rows each get a row; an empty table gives none.  Other
+    columns are not read.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -214,12 +214,15 @@ def without_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES + 1)
     marks = _marked_runs(docs.where("doc_id is not null and text is not null").select("doc_id", "text"), width, parts)
-    names = docs.columns
+    # The caller's other columns travel under names that can't clash with those of the marks.
+    given = docs.columns
+    names = [c if c in ("doc_id", "text") else f"other{i}" for i, c in enumerate(given)]
+    docs = docs.toDF(*names)
     marks = marks.select(F.col("part").alias("_home"), *[F.col(n).alias(f"_{n}") for n in _NAMES])
     together = docs.withColumn("_home", _home(parts)).unionByName(marks, allowMissingColumns=True) \
         .repartitionById(parts, "_home").sortWithinPartitions(F.col("_docs").isNull())
     schema = StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    return together.mapInArrow(lambda batches: _cut(batches, width, names), schema)
+    return together.mapInArrow(lambda batches: _cut(batches, width, names), schema).toDF(*given, "n_words", "n_removed")
 
 
 def kept_passages_of_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from lpretain.llm import additive_model, page_text
 from lpretain.llm.nearest_vectors import nearest_vectors
 from lpretain.llm.quality import score_quality
-from lpretain.llm.toxicity import ABUSE, abuse_labels, score_toxicity
+from lpretain.llm.toxicity import fit_linear, flagged_texts, kinds_of, score_toxicity
 
 
 def test_additive_model_learns_an_interaction():
@@ -21,6 +22,10 @@ def test_additive_model_learns_an_interaction():
     assert additive_model.fit(x[:0], y[:0]).probability(x[:2]).tolist() == [0.5, 0.5]
 
 
+# Abuse for made-up toxic texts.
+ABUSE = ["clown", "idiot", "loser", "moron", "stupid", "disgusting", "pathetic", "scum", "trash", "worthless"]
+
+
 @pytest.fixture(scope="module")
 def marked(spark):
     """Docs with clean, shouting and abusive texts, and their labels (abuse invented for the test)."""
@@ -30,7 +35,7 @@ def marked(spark):
         text = r.choices(words, k=r.randint(5, 60))
         poor, toxic = i % 5 == 0, i % 4 == 0
         if toxic:
-            text.insert(r.randrange(len(text)), r.choice(ABUSE["insult"] + ABUSE["contempt"]))
+            text.insert(r.randrange(len(text)), r.choice(ABUSE))
         rows.append((i, " ".join(text).upper() + "!!" if poor else " ".join(text) + ".", int(not poor), int(toxic)))
     table = spark.createDataFrame(rows + [(1000, None, 1, 0), (1001, "", None, 3)], "doc_id long, text string, quality int, toxic int")
     return table.select("doc_id", "text"), table.select("doc_id", "quality", "toxic")
@@ -47,8 +52,8 @@ def test_quality_on_held_out_rows(marked):
 
 def test_toxicity_on_held_out_rows(marked):
     docs, labels = marked
-    learned = abuse_labels(docs, labels.where("doc_id % 3 <> 0"))
-    found = score_toxicity(docs, learned, [*ABUSE, "toxic"]).withColumnRenamed("toxic", "p").join(labels, "doc_id").toPandas()
+    learned = flagged_texts(docs, labels.where("doc_id % 3 <> 0"))
+    found = score_toxicity(docs, learned, ["toxic"]).withColumnRenamed("toxic", "p").join(labels, "doc_id").toPandas()
     held = found[(found.doc_id % 3 == 0) & (found.doc_id < 1000)]
     assert len(found) == 902 and (held.predicted == held.toxic).mean() > 0.97
 
@@ -112,3 +117,38 @@ def test_blocks_after_an_open_head(start):
 def test_blocks_of_broken_markup():
     blocks = page_text.leaf_blocks("<div>a<b>b</b>  c<br>d<p>e<p><i>f</div>g&amp;<style>x</style><!-- y -->")
     assert [b.text for b in blocks] == ["ab c d", "e", "f", "g&"]
+
+
+def test_linear_model_is_fitted_to_its_maximum():
+    r = np.random.default_rng(3)
+    table = r.random((400, 12)) < 0.3
+    labels = (r.random(400) < 1 / (1 + np.exp(1 - table @ r.normal(size=12) * 2))).astype(float)
+    rows, columns = np.nonzero(table)
+    earlier = r.random((400, 1))
+    model = fit_linear(rows, columns, 12, earlier, labels)
+    gap = model.probability(rows, columns, 400, earlier) - labels
+    assert np.abs(np.append(gap @ table, gap @ earlier) / 400 + 1e-4 * model.weights).max() < 1e-6 and abs(gap.mean()) < 1e-6
+
+
+def test_kinds_of_flagged_texts_share_their_telling_words():
+    r = np.random.default_rng(5)
+    kind = np.arange(600) % 3  # the third is harmless
+    table = np.column_stack([r.random((600, 30)) < 0.3, *[(kind == k)[:, None] & (r.random((600, 4)) < 0.6) for k in (0, 1)]])
+    rows, columns = np.nonzero(table)
+    marks = kinds_of(rows, columns, table.shape[1], (kind < 2).astype(float), 2)
+    assert (marks[kind == 2] == 0).all()
+    share = np.array([marks[kind == k].mean(axis=0) for k in (0, 1)])
+    assert sorted(share.argmax(axis=1)) == [0, 1] and share.max(axis=1).min() > 0.95
+    assert kinds_of(rows, columns, table.shape[1], np.zeros(600), 2).sum() == 0
+
+
+def test_deeply_nested_pages_take_little_memory():
+    sizes = []
+    for depth in (500, 4000):
+        page = "".join(f'<div class="a b{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}">t' for i in range(depth))
+        tracemalloc.start()
+        blocks = page_text.leaf_blocks(page)
+        sizes.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert len(blocks) == depth and {"tag:div", "is:a", "is:baaa"} <= blocks[-1].path()
+    assert sizes[1] < 16 * sizes[0]  # 64 times as much if every block held its ancestors

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lpretain.llm import packing, page_text, token_files
 from lpretain.llm.benchmark_leaks import leaked_items
+from lpretain.llm.licence_texts import FULL_TEXTS
 from lpretain.llm.licences import licences_of
 from lpretain.llm.near_copies import near_copy_groups
 from lpretain.llm.nearest_vectors import nearest_vectors
@@ -18,10 +19,11 @@ from lpretain.llm.quality import score_quality
 from lpretain.llm.repeated_passages import without_repeated_passages
 from lpretain.llm.staging import fresh_path
 from lpretain.llm.tokenids import default_tokenizer
-from lpretain.llm.toxicity import ABUSE, abuse_labels, score_toxicity
+from lpretain.llm.toxicity import flagged_texts, score_toxicity
 
 CLASHING = ["score", "predicted", "held_out", "quality", "toxic", "features", "component", "component_id", "kept", "node", "leader",
-            "n_shingles", "licences", "digest", "item_id", "start", "length", "sequence_id", "n_words", "n_removed", "signature", "region"]
+            "n_shingles", "licences", "digest", "item_id", "start", "length", "sequence_id", "n_words", "n_removed", "signature", "region",
+            "part", "order", "sketch", "hub", "_docs", "_home", "_hashes", "other0"]
 LONG = " ".join(f"w{i}" for i in range(80))
 
 
@@ -42,10 +44,10 @@ def test_scores_of_odd_rows(docs, labels):
     for marks in (labels, labels.limit(0)):
         scored = score_quality(docs, marks).collect()
         assert len(scored) == 8 and all(0 <= r["score"] <= 1 for r in scored)
-        marked = abuse_labels(docs.select("doc_id", "text"), marks.select("doc_id", "toxic"))
-        scored = score_toxicity(docs, marked, [*ABUSE, "toxic"]).collect()
+        scored = score_toxicity(docs, flagged_texts(docs, marks), ["toxic"]).collect()
         assert len(scored) == 8 and all(0 <= r["toxic"] <= 1 for r in scored)
     assert score_quality(docs.limit(0), labels).count() == 0
+    assert score_toxicity(docs.limit(0), flagged_texts(docs.limit(0), labels), ["toxic"]).count() == 0
 
 
 def test_groups_and_passages_of_odd_rows(docs):
@@ -65,6 +67,24 @@ def test_lookups_of_odd_rows(spark, docs):
     found = leaked_items(docs, items).collect()
     assert sorted((r["doc_id"] or 0, r["item_id"]) for r in found) == [(0, 1), (1, 1), (1, 1), (2, 1)]
     assert leaked_items(docs.limit(0), items).count() == 0
+    assert leaked_items(docs, items.withColumn("text", F.lit("?! ..."))).count() == 0
+
+
+def test_licences_with_other_list_marks_and_many_names(spark):
+    texts = dict(FULL_TEXTS)
+    names = ", ".join(f"Person Number{i} Of Some Company" for i in range(60))
+    starred = texts["BSD-3-Clause"].replace("\n1.", "\n *").replace("\n2.", "\n *").replace("\n3.", "\n *")
+    lettered = texts["BSD-3-Clause"].replace("\n1.", "\n(a)").replace("\n2.", "\nb)").replace("\n3.", "\nc.")
+    signed = f"MIT License\n\nCopyright (c) 2019-2024 {names}\n\n" + texts["MIT"]
+    rows = [(1, starred), (2, " ".join(lettered.split())), (3, signed), (4, "copyright Someone " + "word " * 50_000)]
+    found = {r["doc_id"]: r["whole_text"] for r in licences_of(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: "BSD-3-Clause", 2: "BSD-3-Clause", 3: "MIT", 4: None}
+
+
+def test_repeated_rows_with_a_near_copy_each_give_one_row(spark):
+    near = LONG.replace("w40", "other")
+    docs = spark.createDataFrame([(1, LONG), (1, LONG), (2, near)], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["component_id"], r["kept"]) for r in near_copy_groups(docs).collect()) == [(1, 1, True), (1, 1, True), (2, 1, False)]
 
 
 def test_token_outputs_of_odd_rows(spark, docs):
