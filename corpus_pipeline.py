@@ -2,7 +2,11 @@
 
 Each stage is a function of (spark, docs, folder), where `docs` is what the
 stage before it kept and `folder` holds the other tables.  All but the last
-return the columns of `documents`.
+return the columns of `documents`, whatever they are called.
+
+Each stage keeps rows without doc_id or text, because nothing can be held
+against them, and rows that share a doc_id stay or go together.  Without rows,
+a stage returns none.
 """
 
 from __future__ import annotations
