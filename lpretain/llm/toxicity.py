@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lpretain.llm.quality import bounded_sample
+from lpretain.llm.staging import staged
 from lpretain.llm.textwords import FOLDED_CODES, Texts, arrow_column, mix, range_hashes, runs, text_slices
 from lpretain.sources.landed import table_path
 
@@ -166,10 +167,11 @@ def fit_chain(rows: np.ndarray, columns: np.ndarray, width: int, labels: np.ndar
     return models
 
 
-def flagged_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, text and toxic (0 or 1) of the docs that labels speak of; other columns are not read."""
+def flagged_texts(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
+    """doc_id, text and toxic (0 or 1) of about `most` of the docs that labels speak of; other columns are not read."""
     marks = labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), "toxic")
-    return docs.where("text is not null").select("doc_id", "text").join(marks, "doc_id")
+    # Labels are thinned before they meet the texts, so they fit in a broadcast and no text is shuffled.
+    return docs.where("text is not null").select("doc_id", "text").join(F.broadcast(bounded_sample(marks, most)), "doc_id")
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, categories: list[str], kinds: int = 2, most: int = MAX_LABELLED) -> DataFrame:
@@ -191,7 +193,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, categories: list[str],
                 rest = [arrow_column(batch, c).slice(texts.first, len(texts)).take(pa.array(owner)) for c in ("doc_id", *categories)]
                 yield pa.record_batch([pa.array(values.view(np.int64)), *rest], ["feature", "doc_id", *categories])
 
-    sample = bounded_sample(labelled, most).select("doc_id", "text", *[F.col(c).cast("int").alias(c) for c in categories])
+    labelled = staged(labelled.select("doc_id", "text", *[F.col(c).cast("int").alias(c) for c in categories]), "labelled")
+    sample = bounded_sample(labelled, most)
     marked = ", ".join(f"{c} int" for c in categories)
     words = sample.mapInArrow(present, f"feature long, doc_id long, {marked}")
     totals = sample.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
