@@ -305,8 +305,24 @@ def largest_positions(spark: SparkSession, folder: str, k: int = 10) -> DataFram
 
 def lp_reward_exposure(spark: SparkSession, folder: str) -> DataFrame:
     p = Pipeline(spark, folder)
-    rewarded = pools.rewarded_pools(p.campaigns, p.landed.opportunity_payloads)
-    return rewards.lp_reward_exposure(p.lp_positions, rewarded)
+    return rewards.lp_reward_exposure(p.lp_positions, _rewarded(p))
+
+
+def _rewarded(p: Pipeline) -> DataFrame:
+    return pools.rewarded_pools(p.campaigns, p.landed.opportunity_payloads)
+
+
+def campaign_reward_split(spark: SparkSession, folder: str) -> DataFrame:
+    p = Pipeline(spark, folder)
+    return rewards.campaign_reward_split(p.campaigns, _rewarded(p), p.lp_events)
+
+
+def campaign_liquidity_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return rewards.campaign_liquidity_effect(_rewarded(Pipeline(spark, folder)), checkpointed(pool_tvl_daily(spark, folder)))
+
+
+def position_profit(spark: SparkSession, folder: str) -> DataFrame:
+    return liquidity_value.position_profit(checkpointed(Pipeline(spark, folder).timed))
 
 
 def lp_activity_bursts(spark: SparkSession, folder: str, gap: int = lp_activity.DAY) -> DataFrame:

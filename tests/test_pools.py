@@ -203,10 +203,11 @@ def test_daily_value_equals_a_sum_over_positions(spark):
     made.burn(23, owner=2, amount=2**127 - 7, lower=100, upper=900, time=T0 + 2 * DAY)
     made.swap(24, 1, -1, price[3], 5, 0, time=T0 + 3 * DAY)
     made.mint(25, owner=3, amount=10**20, lower=60, upper=-60, time=T0 + 3 * DAY)  # no range
+    made.mint(25, owner=5, amount=12345, lower=-60, upper=60, time=T0 + 3 * DAY)  # must outlast the far larger position of its range
     made.burn(26, owner=1, amount=10**30, lower=-60, upper=60, time=T0 + 5 * DAY)
     made.burn(27, owner=4, amount=10**9, lower=-60, upper=60, time=T0 + 5 * DAY)  # below zero: worth nothing
     made.swap(28, 1, -1, price[6], 5, 0, time=T0 + 6 * DAY)
-    changes = [(-1, 1, 10**30, -60, 60), (1, 2, 2**127, 100, 900), (2, 2, 7 - 2**127, 100, 900), (5, 1, -(10**30), -60, 60)]
+    changes = [(-1, 1, 10**30, -60, 60), (1, 2, 2**127, 100, 900), (2, 2, 7 - 2**127, 100, 900), (3, 5, 12345, -60, 60), (5, 1, -(10**30), -60, 60)]
     rows = pool_tvl_daily(_timed(spark, made)).orderBy("day").collect()
     assert [(r["day"] - rows[0]["day"]).days for r in rows] == list(range(7)) and str(rows[0]["day"]) == "2024-01-01"
     for day, row in enumerate(rows):
