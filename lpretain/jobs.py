@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from lpretain import schemas
 from lpretain.operators import (
-    declared_events, decode, hazard, liquidity_value, lp_activity, pools, positions, quality, retention, rewards, staging, survival, trading,
+    declared_events, decode, exit_forecast, hazard, liquidity_value, lp_activity, pools, positions, quality,
+    retention, rewards, staging, survival, trading,
 )
 from lpretain.pipeline import Pipeline
 from lpretain.plans import decode as decode_plan
@@ -325,6 +326,13 @@ def position_profit(spark: SparkSession, folder: str) -> DataFrame:
     return liquidity_value.position_profit(checkpointed(Pipeline(spark, folder).timed))
 
 
+def lp_exit_forecast(spark: SparkSession, folder: str, at: int | None = None) -> DataFrame:
+    """Forecast as of ``at``, by default 30 days before the latest event, so that it can be checked."""
+    events = Pipeline(spark, folder).lp_events
+    latest = events.agg(F.max("block_timestamp")).first()[0]
+    return exit_forecast.lp_exit_forecast(events, latest or 0, at)
+
+
 def lp_activity_bursts(spark: SparkSession, folder: str, gap: int = lp_activity.DAY) -> DataFrame:
     """Bursts of each LP's activity; ``gap`` is the longest pause within one, in seconds."""
     return lp_activity.activity_bursts(Pipeline(spark, folder).lp_events, gap)
