@@ -16,11 +16,13 @@ passage.  Items of very different lengths lie in different indexes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,9 @@ _U = np.uint64
 _WORD = np.zeros(256, bool)
 _WORD[[b for b in range(256) if chr(b).isascii() and chr(b).isalnum() or b >= 128]] = True
 
-#: Items in one index; a larger benchmark is searched index by index, so what tasks hold stays bounded.
+#: Items in one index, and indexes searched in one pass over the documents, so what tasks hold stays bounded.
 MAX_ITEMS = 2048
+INDEXES = 8
 BLOCK = 16
 #: How many times as long as its shortest item the longest item of an index may be.
 LENGTHS = 8
@@ -101,9 +104,8 @@ def build_index(items: np.ndarray, questions: pa.Array, answers: pa.Array, frequ
                  joined[1], joined[2].astype(bool), joined[3].astype(bool), np.array(spans), max(spans, default=1))
 
 
-def search(index: Index, texts: Texts, threshold: float, overlap: float) -> list[tuple[int, int, float, float, float]]:
-    """(text, item, score, question overlap, answer overlap) of every leaked item, by its best span."""
-    hashes, bounds = terms_of(texts)
+def search(index: Index, hashes: np.ndarray, bounds: np.ndarray, threshold: float, overlap: float) -> list[tuple[int, int, float, float, float]]:
+    """(text, item, score, question overlap, answer overlap) of every leaked item, by its best span, in texts given by `terms_of`."""
     at = np.flatnonzero(index.filter[(hashes >> _U(44)).astype(np.int64)])
     slot = np.minimum(np.searchsorted(index.terms, hashes[at]), len(index.terms) - 1)
     real = index.terms[slot] == hashes[at]
@@ -120,7 +122,7 @@ def search(index: Index, texts: Texts, threshold: float, overlap: float) -> list
     starts = np.flatnonzero(np.diff(cell, prepend=-1))
     reach = np.zeros((int(cells.sum()) + 1, index.block_best.shape[1]), np.float32)
     reach[cell[starts]] = np.add.reduceat(index.block_best[slot], starts, axis=0)
-    text_of = np.repeat(np.arange(len(texts)), cells)
+    text_of = np.repeat(np.arange(len(cells)), cells)
     more = np.append(text_of[1:] == text_of[:-1], False)  # the next cell belongs to the same text
     best: dict[tuple[int, int], tuple[float, float, float]] = {}
     cuts = np.searchsorted(cell, np.arange(len(text_of) + 2))
@@ -236,15 +238,18 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = 0.5, over
     if not total:  # nothing but punctuation
         return docs.sparkSession.createDataFrame([], schema)
     average = total / n_items
-    found = None
-    for own in _shards(parts):
+
+    def index_of(own: DataFrame) -> Index:
         table = own.orderBy("item_id").toArrow()
         used = own.mapInArrow(count, "term long, n long").select("term").distinct()
         counts = terms.join(used, "term").select("term", "items").toArrow()
         frequency = dict(zip(counts["term"].to_numpy().view(_U).tolist(), counts["items"].to_pylist()))
-        index = build_index(table["item_id"].to_numpy(), table["question"].combine_chunks(), table["answer"].combine_chunks(),
-                            frequency, n_items, average)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+        return build_index(table["item_id"].to_numpy(), table["question"].combine_chunks(), table["answer"].combine_chunks(),
+                           frequency, n_items, average)
+
+    found = None
+    for shards in batched(_shards(parts), INDEXES):
+        shared = [docs.sparkSession.sparkContext.broadcast(index_of(own)) for own in shards]
         hits = rows.mapInArrow(_searcher(shared, threshold, overlap), schema)
         found = hits if found is None else found.union(hits)
     return found
@@ -268,15 +273,17 @@ def _shards(parts: DataFrame) -> Iterator[DataFrame]:
             yield parts.where(size.between(low, high) & (F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard))
 
 
-def _searcher(shared, threshold: float, overlap: float):
+def _searcher(shared: list[Broadcast], threshold: float, overlap: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = arrow_column(batch, "doc_id")
             for texts in text_slices(arrow_column(batch, "text"), 1 << 19):
-                if hits := search(shared.value, texts, threshold, overlap):
-                    text, *columns = zip(*hits)
-                    yield pa.record_batch([ids.take(pa.array([texts.first + t for t in text])), *map(pa.array, columns)],
-                                          ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
+                hashes, bounds = terms_of(texts)
+                for index in shared:
+                    if hits := search(index.value, hashes, bounds, threshold, overlap):
+                        text, *columns = zip(*hits)
+                        yield pa.record_batch([ids.take(pa.array([texts.first + t for t in text])), *map(pa.array, columns)],
+                                              ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
     return find
 

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from lpretain.llm import packing, simple8b, token_files
+from lpretain.llm import benchmark_leaks, packing, simple8b, token_files
 from lpretain.llm.benchmark_leaks import leaked_items
 from lpretain.llm.components import components
 from lpretain.llm.licence_texts import FULL_TEXTS, long_texts
@@ -289,3 +289,15 @@ def test_empty_tables(spark, docs):
     path = fresh_path(docs, "tokens-empty")
     token_files.write_token_files(none, path, default_tokenizer())
     assert token_files.token_file_digest(spark, path).count() == 0
+
+
+def test_benchmark_leaks_are_the_same_however_many_indexes(spark, monkeypatch):
+    draw = random.Random(12)
+    items = [(i, " ".join(f"w{draw.randrange(900)}" for _ in range(draw.choice([8, 20, 300]))) + ". " + f"answer{i}") for i in range(40)]
+    docs = spark.createDataFrame([(i, f"some words before {text} and after") for i, text in items[::2]] + [(99, "nothing of the kind")], "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(map(tuple, leaked_items(docs, bench).select("doc_id", "item_id").collect()))
+    assert whole == [(i, i) for i, _ in items[::2]]
+    monkeypatch.setattr(benchmark_leaks, "MAX_ITEMS", 7)
+    monkeypatch.setattr(benchmark_leaks, "INDEXES", 3)
+    assert sorted(map(tuple, leaked_items(docs, bench).select("doc_id", "item_id").collect())) == whole
