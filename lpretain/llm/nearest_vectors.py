@@ -23,17 +23,16 @@ from lpretain.sources.landed import table_path
 
 
 class Tables(NamedTuple):
-    """About half as many comparisons as vectors, and less for larger sets, whose neighbours lie nearer."""
+    """About seven comparisons for every ten vectors.  Where a query looks depends on its own length only, never on how many vectors there are."""
 
     tables: int = 10
-    #: Share of a table's cells that a query probes among 10,000 vectors; it falls with the sixth root of their number.
-    probed: float = 1 / 18
+    #: Share of a table's cells that a query probes.
+    probed: float = 1 / 14
     #: Vectors of one cell that one task compares at most.
     cell: int = 20_000
 
-    def probes(self, length: int, vectors: int) -> int:
-        cells = 2 << max(length - 1, 0).bit_length()
-        return min(cells, max(1, round(cells * self.probed * (10_000 / max(vectors, 1)) ** (1 / 6))))
+    def probes(self, length: int) -> int:
+        return max(1, round((2 << max(length - 1, 0).bit_length()) * self.probed))
 
 
 def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -90,14 +89,14 @@ def nearest_vectors(vectors: DataFrame, queries: str, k: int = 5, tables: Tables
     """
     rows = staged(_usable(vectors).withColumn("is_query", F.coalesce(F.expr(queries), F.lit(False))), "vectors")
     # One row per length of vectors.
-    sizes = {r["length"]: r["count"] for r in rows.groupBy(F.size("embedding").alias("length")).count().collect()}
-    found = staged(_candidates(rows, k, tables, {n: tables.probes(n, count) for n, count in sizes.items()}), "found")
+    lengths = [r["length"] for r in rows.select(F.size("embedding").alias("length")).distinct().collect()]
+    found = staged(_candidates(rows, k, tables, {n: tables.probes(n) for n in lengths}), "found")
     enough = found.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") >= k).select(F.col("query_id").alias("vec_id"))
     lacking = staged(rows.where("is_query").select("vec_id").distinct().join(enough, "vec_id", "left_anti"), "lacking")
     if not lacking.isEmpty():
         again = rows.drop("is_query").join(lacking.withColumn("asks", F.lit(True)), "vec_id", "left") \
             .select("vec_id", "embedding", F.coalesce("asks", F.lit(False)).alias("is_query"))
-        found = found.union(_candidates(again, k, tables._replace(tables=1), {n: 2 << max(n - 1, 0).bit_length() for n in sizes}))
+        found = found.union(_candidates(again, k, tables._replace(tables=1), {n: 2 << max(n - 1, 0).bit_length() for n in lengths}))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)) \
         .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

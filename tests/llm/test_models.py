@@ -81,6 +81,16 @@ def test_nearest_vectors(spark):
     assert not set(found.query_id) & {5000, 5050, 5100, 5150}
 
 
+def test_unrelated_vectors_do_not_change_what_is_found(spark):
+    """Adding many vectors at right angles to all others leaves every neighbour in place."""
+    r = np.random.default_rng(8)
+    own = [(i, [*r.normal(size=12).tolist(), *[0.0] * 12]) for i in range(300)]
+    others = [(1001 + 50 * i, [*[0.0] * 12, *r.normal(size=12).tolist()]) for i in range(12_000)]
+    alone, among = ({(v.query_id, v.rank, v.vec_id) for v in nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 10 = 0").collect()}
+                    for rows in (own, own + others))
+    assert len(alone) == 150 and alone == among
+
+
 def test_few_vectors_are_all_compared(spark):
     r = np.random.default_rng(6)
     rows = [(100 * n + i, r.normal(size=n).tolist()) for n in (16, 64) for i in range(5)]
