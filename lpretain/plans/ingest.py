@@ -3,9 +3,10 @@
 For each pool, logs above its ingest marker and at or below the chain
 height (the greatest landed header number) are typed, de-duplicated,
 anti-joined against bronze and appended; their headers follow; the marker
-is moved to the height last, even when no log was new.  Bronze is
-partitioned by chain, and only stored rows at or above each chain's least
-new block reach the anti-join.
+is moved to the height last, even when no log was new.  Whole logs are
+shuffled once, by log, so a busy pool spreads over tasks; everything else
+reads their keys only.  Bronze is partitioned by chain, and only stored keys
+at or above each chain's least new block reach the anti-join.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from lpretain.sources.bronze import LOG_ID, collapse_copies, dedupe_headers, nor
 from lpretain.sources.markers import latest_markers, upsert_markers
 from lpretain.sources.tables import Store
 
-PENDING = "ingest/pending"
+PLANS = "ingest/plans"
 
 
 def chain_heights(headers: DataFrame) -> DataFrame:
@@ -26,21 +27,19 @@ def chain_heights(headers: DataFrame) -> DataFrame:
     return headers.groupBy("chain_name").agg(F.max("number").alias("height"))
 
 
-def pending_logs(bronze: DataFrame, headers: DataFrame, markers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Logs to load and the new ingest marker of every landed pool."""
+def ingest_plan(bronze: DataFrame, headers: DataFrame, markers: DataFrame) -> DataFrame:
+    """One row per landed pool: the marker above which its logs are loaded (``_floor``) and its chain's height."""
     floors = latest_markers(markers, "ingest").withColumnRenamed("last_block", "_floor")
-    heights = chain_heights(headers)
     pools = bronze.select("chain_name", "pool_address").distinct()
-    plan = pools.join(floors, ["chain_name", "pool_address"], "left").join(heights, "chain_name", "left")
-    plan = plan.select("chain_name", "pool_address", F.coalesce("_floor", F.lit(-1)).alias("_floor"), "height")
-    logs = bronze.join(plan, ["chain_name", "pool_address"], "inner").where(
-        (F.col("block_number") > F.col("_floor")) & (F.col("block_number") <= F.col("height"))
-    )
-    new = collapse_copies(logs.drop("_floor", "height")).select(*state.BRONZE_LOG_SCHEMA.names)
-    moves = plan.where(F.col("height").isNotNull() & (F.col("height") > F.col("_floor"))).select(
-        "chain_name", "pool_address", F.col("height").alias("last_block")
-    )
-    return new, moves
+    plan = pools.join(floors, ["chain_name", "pool_address"], "left").join(chain_heights(headers), "chain_name")
+    return plan.select("chain_name", "pool_address", F.coalesce("_floor", F.lit(-1)).alias("_floor"), "height")
+
+
+def pending_logs(bronze: DataFrame, plan: DataFrame) -> DataFrame:
+    """The logs to load, copies included.  The plan is small and broadcast, so no pool's logs are gathered in one task."""
+    return bronze.join(F.broadcast(plan), ["chain_name", "pool_address"]) \
+        .where((F.col("block_number") > F.col("_floor")) & (F.col("block_number") <= F.col("height"))) \
+        .select(*state.BRONZE_LOG_SCHEMA.names)
 
 
 def incremental_ingest(store: Store, raw_logs: DataFrame, raw_headers: DataFrame,
@@ -55,19 +54,21 @@ def incremental_ingest(store: Store, raw_logs: DataFrame, raw_headers: DataFrame
     load_id = state.new_load_id()
     headers = dedupe_headers(raw_headers)
     markers = state.read_markers(store)
-    new, moves = pending_logs(normalize_logs(raw_logs), headers, markers)
-    pending_path = f"{store.path(PENDING)}/{state.LOAD}={load_id}"
-    new.write.parquet(pending_path)
-    pending = store.spark.read.schema(state.BRONZE_LOG_SCHEMA).parquet(pending_path)
+    bronze = normalize_logs(raw_logs)
+    plan = ingest_plan(bronze, headers, markers)
+    plan_path = f"{store.path(PLANS)}/{state.LOAD}={load_id}"
+    plan.write.parquet(plan_path)
+    plan = store.spark.read.schema(plan.schema).parquet(plan_path)
+    pending = pending_logs(bronze, plan)
 
     existing = state.read_loaded(store, state.BRONZE_LOGS, state.BRONZE_LOG_SCHEMA)
-    fresh = pending.join(state.overlapping_ids(existing, pending), LOG_ID, "left_anti")
-    fresh.withColumn(state.LOAD, F.lit(load_id)).write.mode("append") \
+    fresh = collapse_copies(pending).join(state.overlapping_ids(existing, pending), LOG_ID, "left_anti")
+    fresh.select(*state.BRONZE_LOG_SCHEMA.names, F.lit(load_id).alias(state.LOAD)).write.mode("append").option("compression", "zstd") \
         .partitionBy("chain_name", state.LOAD).parquet(store.path(state.BRONZE_LOGS))
     if not write_headers:
         return load_id
 
-    blocks = pending.select("chain_name", F.col("block_number").alias("number")).distinct()
+    blocks = pending.where("log_index is not null").select("chain_name", F.col("block_number").alias("number")).distinct()
     old_headers = state.read_loaded(store, state.BRONZE_HEADERS, state.BRONZE_HEADER_SCHEMA)
     new_headers = headers.join(blocks, ["chain_name", "number"], "left_semi") \
         .join(state.overlapping_ids(old_headers, blocks, ["chain_name", "number"], "number"),
@@ -75,6 +76,7 @@ def incremental_ingest(store: Store, raw_logs: DataFrame, raw_headers: DataFrame
     new_headers.withColumn(state.LOAD, F.lit(load_id)).write.mode("append") \
         .partitionBy("chain_name", state.LOAD).parquet(store.path(state.BRONZE_HEADERS))
 
+    moves = plan.where("height > _floor").select("chain_name", "pool_address", F.col("height").alias("last_block"))
     if write_markers and not moves.isEmpty():
         store.write_snapshot(state.MARKERS, upsert_markers(markers, moves, "ingest"))
     return load_id

@@ -106,12 +106,12 @@ def overlapping_ids(existing: DataFrame, batch: DataFrame, keys: list[str] | Non
     """Keys of ``existing`` that can equal one in ``batch``: same chain,
     block at or above the batch's least block on that chain.
 
-    The per-chain floor table has one row per chain; adaptive execution
-    broadcasts it, so stored history is filtered while it is scanned and
-    only recent keys reach the anti-join's shuffle.
+    The floor table has one row per chain and is broadcast, so stored history
+    is filtered while it is scanned and only recent keys reach the anti-join's
+    shuffle.
     """
     keys = keys or ["chain_name", "block_number", "log_index"]
-    floors = batch.groupBy("chain_name").agg(F.min(block).alias("_lo"))
+    floors = F.broadcast(batch.groupBy("chain_name").agg(F.min(block).alias("_lo")))
     return existing.select(*keys).join(floors, "chain_name", "inner") \
         .where(F.col(block) >= F.col("_lo")).select(*keys)
 
