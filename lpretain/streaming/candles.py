@@ -14,7 +14,7 @@ from lpretain.functions.hexwords import data_word, uint_text
 from lpretain.operators import decode
 from lpretain.operators.positions import POOL
 from lpretain.operators.trading import spot_price
-from lpretain.sources.bronze import LOG_ID, copy_order
+from lpretain.sources.bronze import LOG_ID
 from lpretain.sources.tables import Store
 from lpretain.streaming.decode_stream import BATCH, read_logs
 
@@ -33,9 +33,9 @@ def _hour() -> Column:
 
 
 def candles_of(swaps: DataFrame, lateness: int) -> DataFrame:
-    """Candles of undecoded swap logs; ``reached`` is the latest swap time of any batch before the one that brought the log."""
+    """Candles of swaps with the undecoded ``price``; ``reached`` is the latest swap time of any batch before the one that brought the log."""
     place = F.struct("block_number", "log_index")
-    priced = swaps.select(*POOL, _hour(), place.alias("place"), "reached", spot_price(uint_text(data_word("data", 2))).alias("price"))
+    priced = swaps.select(*POOL, _hour(), place.alias("place"), "reached", spot_price(uint_text(F.col("price"))).alias("price"))
     return priced.groupBy(*POOL, "hour_start").agg(
         F.min_by("price", "place").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"), F.max_by("price", "place").alias("close"),
         F.count("*").alias("n_swaps"), F.count_if(F.col("reached") > F.col("hour_start") + HOUR + lateness).alias("n_late"))
@@ -57,11 +57,13 @@ def update_candles(store: Store, batch_id: int, lateness: int = HOUR) -> None:
     # One row per batch: the latest swap time before it.
     reached = store.read(REACHED, f"reached bigint, {BATCH} bigint")
     before = F.max("reached").over(Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1))
+    # The latest stored copy of a log is its best.  Only what candles need of the logs is shuffled.
     copies = Window.partitionBy(*LOG_ID)
-    best = F.row_number().over(copies.orderBy(*copy_order(decode.TIMED_LOG_FIELDS)))
-    hours = logs.withColumn("hour_start", _hour()).join(touched, ["chain_name", "hour_start"], "left_semi")
-    chosen = hours.select("*", best.alias("_best"), F.min(BATCH).over(copies).alias("_came")).where((F.col("_best") == 1) & _is_swap())
-    swaps = chosen.drop("hour_start", BATCH).join(reached.select(F.col(BATCH).alias("_came"), before.alias("reached")), "_came")
+    best = F.row_number().over(copies.orderBy(F.desc(BATCH)))
+    hours = logs.withColumn("hour_start", _hour()).join(touched, ["chain_name", "hour_start"], "left_semi").select(
+        *LOG_ID, "pool_address", "timestamp", BATCH, _is_swap().alias("_swap"), F.when(_is_swap(), data_word("data", 2)).alias("price"))
+    chosen = hours.select("*", best.alias("_best"), F.min(BATCH).over(copies).alias("_came")).where("_best = 1 and _swap")
+    swaps = chosen.drop(BATCH).join(F.broadcast(reached.select(F.col(BATCH).alias("_came"), before.alias("reached"))), "_came")
     write(CANDLES, candles_of(swaps, lateness))
 
 

@@ -3,7 +3,8 @@
 Each micro-batch is typed, joined to the block headers of its own block
 range (a one-row-per-chain range table is broadcast to prune the header
 scan) and reduced to one row per log.  Its logs are then held against the
-undecoded copies that earlier batches brought.  Only logs that are new, or
+undecoded copies that earlier batches brought, which are looked up by their keys
+first: there are normally few, so whole logs are shuffled once.  Only logs that are new, or
 better copies of known ones, are stored and decoded; a better copy replaces
 what was decoded from the one before, whatever event that was.  The event
 tables therefore don't depend on how the input is split or in which order
@@ -24,15 +25,16 @@ from lpretain.operators import decode
 from lpretain.operators.staging import lp_events
 from lpretain.plans import state
 from lpretain.schemas import BASE_EVENT_COLUMNS
-from lpretain.sources.bronze import LOG_ID, copy_order, normalize_logs
+from lpretain.sources.bronze import LOG_ID, copy_rank, normalize_logs
 from lpretain.sources.markers import latest_markers, upsert_markers
 from lpretain.sources.tables import Store
 
 BATCH = "batch_id"
-LOGS = "stream/logs"
+LOGS, KNOWN, REPLACED = "stream/logs", "stream/known", "stream/replaced"
 _NUMBERS = ("block_number", "transaction_index", "log_index", "timestamp")
 LOGS_SCHEMA = StructType([*[StructField(c, LongType() if c in _NUMBERS else StringType()) for c in decode.TIMED_LOG_COLUMNS],
                           StructField("again", BooleanType()), StructField(BATCH, LongType())])
+_REPLACED_SCHEMA = StructType([f for f in LOGS_SCHEMA if f.name in (*LOG_ID, BATCH)])
 
 
 class StopRequested(RuntimeError):
@@ -45,10 +47,6 @@ def _headers_in_range(headers: DataFrame, logs: DataFrame) -> DataFrame:
     return h.where(F.col("number").between(F.col("_lo"), F.col("_hi"))).select("chain_name", "number", "timestamp")
 
 
-def _event_path(store: Store, name: str) -> str:
-    return store.path(f"stream/{state.EVENT_TABLES[name]}")
-
-
 def read_logs(store: Store) -> DataFrame:
     """Undecoded logs as each batch stored them; ``again`` marks better copies of a log from an earlier batch."""
     return store.read_or_empty(LOGS, LOGS_SCHEMA)
@@ -58,39 +56,46 @@ def read_stream_events(store: Store, name: str) -> DataFrame:
     """One row per log of an event table."""
     schema = state.EVENT_SCHEMAS[name]
     rows = store.read_or_empty(f"stream/{state.EVENT_TABLES[name]}", StructType([*schema.fields, StructField(BATCH, LongType())]))
-    return state.standing(rows, read_logs(store).where("again"), BATCH)
+    return state.standing(rows, store.read_or_empty(REPLACED, _REPLACED_SCHEMA), BATCH)
+
+
+def _write_batch(store: Store, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Put ``rows`` in place of the batch's part of a table and return them as written."""
+    path = f"{store.path(name)}/{BATCH}={batch_id}"
+    rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    return store.spark.read.schema(rows.schema).parquet(path)
 
 
-def _store_logs(store: Store, timed: DataFrame, batch_id: int) -> DataFrame:
-    """Store the logs of a batch that are new or better copies than those of earlier batches, and return them."""
-    arrived = timed.withColumn(BATCH, F.lit(batch_id).cast("long"))
-    floors = timed.groupBy("chain_name").agg(F.min("block_number").alias("_low"))
-    earlier = read_logs(store).where(F.col(BATCH) < batch_id).join(floors, "chain_name").where(F.col("block_number") >= F.col("_low"))
-    copies = Window.partitionBy(*LOG_ID)
-    best = F.row_number().over(copies.orderBy(*copy_order(decode.TIMED_LOG_FIELDS), BATCH))
-    ranked = arrived.unionByName(earlier.select(*arrived.columns)) \
-        .select("*", best.alias("_best"), (F.min(BATCH).over(copies) < batch_id).alias("again"))
-    fresh = ranked.where((F.col("_best") == 1) & (F.col(BATCH) == batch_id)).drop("_best", BATCH)
-    path = f"{store.path(LOGS)}/{BATCH}={batch_id}"
-    fresh.write.mode("overwrite").parquet(path)
-    return store.spark.read.schema(fresh.schema).parquet(path)
+def _store_logs(store: Store, arrived: DataFrame, timed: DataFrame, batch_id: int) -> DataFrame:
+    """Store the logs of a batch that are new or better copies than those of earlier batches, and return them.
+
+    ``timed`` is one row per log of ``arrived``.  A stored copy is better than
+    all that came before it, so the latest one stands for them.
+    """
+    ids = _write_batch(store, f"{KNOWN}/ids", arrived.select(*LOG_ID), batch_id)
+    earlier = read_logs(store).where(F.col(BATCH) < batch_id)
+    latest = F.row_number().over(Window.partitionBy(*LOG_ID).orderBy(F.desc(BATCH)))
+    met = _write_batch(store, f"{KNOWN}/met", state.overlapping_ids(earlier, ids).join(ids, LOG_ID, "left_semi").distinct(), batch_id)
+    copies = earlier.join(met, LOG_ID, "left_semi").withColumn("_latest", latest).where("_latest = 1")
+    copies = copies.select(*LOG_ID, copy_rank(decode.TIMED_LOG_FIELDS).alias("_known"))
+    known = _write_batch(store, f"{KNOWN}/copies", copies, batch_id)
+
+    better = F.col("_known").isNull() | (copy_rank(decode.TIMED_LOG_FIELDS) < F.col("_known"))
+    fresh = timed.join(known, LOG_ID, "left").where(better).select(*decode.TIMED_LOG_COLUMNS, F.col("_known").isNotNull().alias("again"))
+    fresh = _write_batch(store, LOGS, fresh, batch_id)
+    _write_batch(store, REPLACED, fresh.where("again").select(*LOG_ID), batch_id)
+    return fresh
 
 
 def decode_batch(store: Store, headers: DataFrame, batch: DataFrame, batch_id: int,
                  stop_hook: Callable[[int, str], None] | None = None) -> None:
     bronze = normalize_logs(batch)
-    arrived_path = store.path(f"stream/batches/{BATCH}={batch_id}")
-    timed = decode.timed_logs(bronze, _headers_in_range(headers, bronze))
-    timed.write.mode("overwrite").parquet(arrived_path)
-    timed = store.spark.read.schema(timed.schema).parquet(arrived_path)
-    fresh = _store_logs(store, timed, batch_id)
+    fresh = _store_logs(store, bronze, decode.timed_logs(bronze, _headers_in_range(headers, bronze)), batch_id)
     for name in state.EVENT_TABLES:
-        schema = state.EVENT_SCHEMAS[name]
-        rows = decode.DECODERS[name](fresh).select(*schema.names)
-        rows.write.mode("overwrite").parquet(f"{_event_path(store, name)}/{BATCH}={batch_id}")
+        _write_batch(store, f"stream/{state.EVENT_TABLES[name]}", decode.DECODERS[name](fresh).select(*state.EVENT_SCHEMAS[name].names), batch_id)
         if stop_hook is not None:
             stop_hook(batch_id, name)
-    reached = timed.groupBy("chain_name", "pool_address").agg(F.max("block_number").alias("last_block"))
+    reached = fresh.groupBy("chain_name", "pool_address").agg(F.max("block_number").alias("last_block"))
     markers = state.read_markers(store)
     before = latest_markers(markers, "decode").withColumnRenamed("last_block", "_before")
     reached = reached.join(before, ["chain_name", "pool_address"], "left").select(
