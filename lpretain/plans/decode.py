@@ -2,15 +2,15 @@
 
 Logs above each pool's decode marker that have a header are read once and
 written to a batch table (cutting the lineage, so the four event writes and
-the marker update read one materialised input).  Each event table gets the
-rows it does not hold yet; an empty typed table is created for a type with
-no rows; then each pool's decode marker moves to its highest block read,
-including logs of types that are not written.
+the marker update read one materialised input).  Logs that an event table
+holds already are found by their keys and not decoded again; an empty typed
+table is created for a type with no rows; then each pool's decode marker moves
+to its highest block read, including logs of types that are not written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lpretain.operators import decode
@@ -25,20 +25,25 @@ QUARANTINE = "quarantine/logs"
 QUARANTINE_COUNTS = "quarantine/counts"
 
 
+# What the markers need of a log that is not decoded.
+_PLACE = ["chain_name", "pool_address", "block_number"]
+
+
+def _is_stored_type() -> Column:
+    return F.coalesce(F.col("topic0").isin(*[h for name in state.EVENT_TABLES for h in decode.EVENT_SIGNATURES[name]]), F.lit(False))
+
+
 def write_events(store: Store, timed: DataFrame, load_id: str) -> None:
-    """Append decoded rows of ``timed`` that the event tables do not hold."""
+    """Append the decoded rows of ``timed``, none of which an event table holds."""
     for name, table in state.EVENT_TABLES.items():
-        schema = state.EVENT_SCHEMAS[name]
-        existing = state.overlapping_ids(state.read_loaded(store, table, schema), timed)
-        rows = decode.DECODERS[name](timed).select(*schema.names)
-        fresh = rows.join(existing, LOG_ID, "left_anti")
+        rows = decode.DECODERS[name](timed).select(*state.EVENT_SCHEMAS[name].names)
         # One folder per load: even a type without rows gets a file that holds its columns.
-        fresh.write.parquet(f"{store.path(table)}/{state.LOAD}={load_id}")
+        rows.write.option("compression", "zstd").parquet(f"{store.path(table)}/{state.LOAD}={load_id}")
 
 
 def _staged_batch(store: Store, timed: DataFrame, load_id: str) -> DataFrame:
     path = f"{store.path(BATCHES)}/{state.LOAD}={load_id}"
-    timed.write.parquet(path)
+    timed.write.option("compression", "zstd").parquet(path)
     return store.spark.read.schema(timed.schema).parquet(path)
 
 
@@ -52,7 +57,10 @@ def incremental_decode(store: Store, bronze: DataFrame, headers: DataFrame,
     load_id = state.new_load_id()
     markers = state.read_markers(store)
     floors = latest_markers(markers, "decode")
-    batch = _staged_batch(store, decode.timed_logs(bronze, headers, floors), load_id)
+    held = state.overlapping_ids(event_rows(store), decode.logs_above(bronze, floors))
+    timed = decode.timed_logs(bronze, headers, floors, held).withColumn("_new", _is_stored_type() & ~F.col("held"))
+    slim = [F.col(c) if c in _PLACE else F.when(F.col("_new"), F.col(c)).alias(c) for c in decode.TIMED_LOG_COLUMNS]
+    batch = _staged_batch(store, timed.select(*slim), load_id)
 
     write_events(store, batch, load_id)
     if write_markers:
@@ -69,9 +77,7 @@ def backfill(store: Store, bronze: DataFrame, headers: DataFrame) -> str:
     pool's marker stands; markers stay, and a second run adds nothing.
     """
     load_id = state.new_load_id()
-    wanted = [h for name in state.EVENT_TABLES for h in decode.EVENT_SIGNATURES[name]]
-    held = event_rows(store).select(*LOG_ID)
-    missed = decode.timed_logs(bronze, headers).where(F.col("topic0").isin(*wanted)).join(held, LOG_ID, "left_anti")
+    missed = decode.timed_logs(bronze, headers, held=event_rows(store).select(*LOG_ID)).where(_is_stored_type() & ~F.col("held"))
     write_events(store, _staged_batch(store, missed.select(*decode.TIMED_LOG_COLUMNS), load_id), load_id)
     return load_id
 
