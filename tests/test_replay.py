@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from lpretain import jobs
 from lpretain.functions.quantiles import bounded_median
 from lpretain.pipeline import Pipeline
+from lpretain.plans import decode as decode_plan
 from lpretain.plans import ingest, state
 from lpretain.schemas import BASE_EVENT_COLUMNS
-from lpretain.sources.bronze import dedupe_headers
+from lpretain.sources.bronze import dedupe_headers, normalize_logs
 from lpretain.sources.landed import Landed
 from lpretain.sources.tables import Store, write_text_table
 from lpretain.streaming import decode_stream
@@ -119,3 +120,19 @@ def test_median_is_exact_in_small_groups_and_close_in_large_ones(spark):
     found = {r["size"]: r["median"] for r in bounded_median(rows, ["size"], "v").collect()}
     assert all(found[n] == (n + 1) / 2 for n in range(1, 101))
     assert abs(found[0] - 10_000) <= 200
+
+
+def test_logs_meet_the_load_plan_without_a_shuffle(spark, folder):
+    landed = Landed(spark, folder)
+    plan = spark.createDataFrame([("celo", "0x1", -1, 10**9)], "chain_name string, pool_address string, _floor long, height long")
+    pending = ingest.pending_logs(normalize_logs(landed.chain_logs), plan)
+    assert "hashpartitioning" not in pending._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_rerun_does_not_decode_stored_logs_again(spark, folder):
+    p, store = Pipeline(spark, folder), Store.fresh(spark, "decode-twice")
+    staged = []
+    for write_markers in (False, True):
+        load_id = decode_plan.incremental_decode(store, p.bronze, p.headers, write_markers)
+        staged.append(spark.read.parquet(f"{store.path(decode_plan.BATCHES)}/{state.LOAD}={load_id}").where("data is not null").count())
+    assert staged[0] > 0 and staged[1] == 0
