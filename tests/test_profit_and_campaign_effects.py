@@ -113,3 +113,20 @@ def test_growth_of_rewarded_pools_against_others(spark):
     rows = rewards.campaign_liquidity_effect(spark.createDataFrame(rewarded + rewarded[:1], REWARDED).distinct(), table).collect()
     found = {(r["campaign_id"], r["pool_address"]): (r["growth"], r["kept_30d"], r["control_growth"], r["control_kept_30d"], r["n_control"]) for r in rows}
     assert found == expected and len(rows) == len(expected)
+
+
+def test_campaigns_between_the_same_days_share_their_ratios(spark):
+    values = spark.createDataFrame([("celo", f"p{k}", 0, [1.0, 2.0, 4.0]) for k in range(7)], "chain_name string, pool_address string, first_day int, values array<double>")
+    spans = spark.createDataFrame([("celo", f"p{k % 3}", DAY + k, 2 * DAY + 2 * k, 0, 1) for k in range(40)],
+                                  "chain_name string, pool_address string, start bigint, end bigint, start_day int, end_day int")
+    rows = rewards.control_ratios(spans, values).collect()
+    assert len(rows) == 7 and {r["growth"] for r in rows} == {2.0} and sum(r["paid_from"] is not None for r in rows) == 3
+
+
+def test_value_on_days_without_a_row_is_unknown(spark):
+    worth = spark.createDataFrame([("celo", pool, date(2024, 1, day), float(day)) for pool, day in [("p0", 1), ("p0", 2), ("p0", 5), ("p1", 2), ("p1", 3), ("p1", 5)]],
+                                  "chain_name string, pool_address string, day date, tvl_token1 double")
+    rewarded = spark.createDataFrame([(c, "o", T0 + 2 * DAY, T0 + end * DAY, "celo", "p0") for c, end in (("c1", 4), ("c2", 5))], REWARDED)
+    rows = {r["campaign_id"]: r for r in rewards.campaign_liquidity_effect(rewarded, worth).collect()}
+    assert (rows["c1"]["growth"], rows["c1"]["control_growth"]) == (None, None)
+    assert (rows["c2"]["growth"], rows["c2"]["control_growth"], rows["c2"]["n_control"]) == (2.5, 2.5, 1)
