@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lpretain.plans import state
-from lpretain.sources.bronze import LOG_ID, collapse_copies, dedupe_headers, normalize_logs
+from lpretain.sources.bronze import LOG_ID, collapse_copies, deal_logs, dedupe_headers, normalize_logs
 from lpretain.sources.markers import latest_markers, upsert_markers
 from lpretain.sources.tables import Store
 
@@ -62,7 +62,7 @@ def incremental_ingest(store: Store, raw_logs: DataFrame, raw_headers: DataFrame
     pending = pending_logs(bronze, plan)
 
     existing = state.read_loaded(store, state.BRONZE_LOGS, state.BRONZE_LOG_SCHEMA)
-    fresh = collapse_copies(pending).join(state.overlapping_ids(existing, pending), LOG_ID, "left_anti")
+    fresh = collapse_copies(deal_logs(pending, LOG_ID, raw_logs)).join(state.overlapping_ids(existing, pending), LOG_ID, "left_anti")
     fresh.select(*state.BRONZE_LOG_SCHEMA.names, F.lit(load_id).alias(state.LOAD)).write.mode("append").option("compression", "zstd") \
         .partitionBy("chain_name", state.LOAD).parquet(store.path(state.BRONZE_LOGS))
     if not write_headers:
