@@ -5,8 +5,9 @@ All logs are made up for the tests.
 
 from pyspark.sql import functions as F
 
+from lpretain.operators import decode
 from lpretain.plans import ingest
-from lpretain.sources.bronze import LOG_ID, deal_logs, dedupe_logs
+from lpretain.sources.bronze import LOG_ID, deal_logs, dedupe_headers, dedupe_logs, normalize_logs
 from lpretain.sources.tables import Store
 from tests.logbuilder import Landing
 
@@ -36,12 +37,12 @@ def test_any_text_survives(spark):
     assert sorted(map(repr, dealt.collect())) == sorted(map(repr, logs.collect()))
 
 
-def test_deduped_logs_use_more_tasks_for_larger_tables(spark):
+def test_timed_and_deduped_logs_use_more_tasks_for_larger_tables(spark):
     own = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    logs, _headers = landed(spark)
-    result = dedupe_logs(logs)
-    assert result.count() == 200
-    assert tasks(result) > 2 * own
+    logs, headers = landed(spark)
+    for result in (decode.timed_logs(normalize_logs(logs), dedupe_headers(headers)), dedupe_logs(logs)):
+        assert result.count() == 200
+        assert tasks(result) > 2 * own
 
 
 def test_load_uses_more_tasks_for_larger_tables(spark, scratch):
